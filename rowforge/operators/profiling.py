@@ -72,29 +72,27 @@ def target_correlations(df: DataFrame, target: str, cols: list[str]) -> DataFram
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson matrix of ``cols`` as (col_a, col_b, r), every ordered pair, one pass.
+    """Pearson matrix of ``cols`` as (col_a, col_b, r), every ordered pair.
 
-    Each unordered pair is aggregated once and mirrored. r is null when either column
-    is constant, the diagonal included.
+    Rows with a missing value in any of ``cols`` are left out. The matrix comes from
+    one pass that tree-aggregates the Gram matrix of the assembled vectors
+    (``pyspark.ml.stat.Correlation``), so its cost is one scan plus (columns x columns)
+    numbers on the driver. r is null when either column is constant, diagonal included.
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs.append(
-                _defined(pearson(a, b), F.regr_sxx(y, x), F.regr_syy(y, x)).alias(f"r{i}_{j}")
-            )
-    wide = df.agg(*aggs)
-    entries = []
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop(how="any")
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(complete).select("_v")
+    matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    spread = complete.agg(*[(F.max(c) > F.min(c)).alias(c) for c in cols]).first()
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            r = F.col(f"r{lo}_{hi}")
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+            r = float(matrix[i][j])
+            defined = bool(spread[a]) and bool(spread[b]) and r == r
+            rows.append((a, b, (1.0 if i == j else r) if defined else None))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def table_shape(steps: list[tuple[str, DataFrame]]) -> DataFrame:
