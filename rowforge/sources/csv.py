@@ -9,6 +9,7 @@ junk token turns a whole column into text; pass an explicit ``schema`` to avoid
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_csv(
@@ -24,8 +25,8 @@ def read_csv(
 
     ``drop_malformed`` discards records that do not fit the schema. Spark parses only
     the columns a query needs, so whether a record is malformed could otherwise depend
-    on the later projection; column pruning is switched off for such reads so the
-    same records are dropped whatever is selected. ``keep_whitespace`` keeps blanks
+    on the later projection (a bare count parses nothing); such reads therefore always
+    parse whole records, so the same records are dropped whatever is selected. ``keep_whitespace`` keeps blanks
     around values (' 36 months'). A doubled quote inside a quoted value is unescaped.
     """
     reader = spark.read.option("header", True).option("escape", escape)
@@ -37,4 +38,10 @@ def read_csv(
         reader = reader.option("mode", "DROPMALFORMED").option("columnPruning", False)
     if keep_whitespace:
         reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if drop_malformed:
+        # A filter that reads every column makes the parser parse whole records for any
+        # later projection (counts included), so the same records are always dropped.
+        whole = F.concat_ws("\u001f", *[F.col(f"`{c}`").cast("string") for c in df.columns])
+        df = df.where(F.length(whole) >= 0)
+    return df
