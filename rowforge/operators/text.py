@@ -12,10 +12,11 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowforge.operators.features import NUM_FEATURES, vector_entries
+from rowforge.operators.features import NUM_FEATURES
 
 
 def tokenize(df: DataFrame, text_col: str, out_col: str = "tokens") -> DataFrame:
@@ -29,13 +30,38 @@ def remove_stop_words(df: DataFrame, tokens_col: str = "tokens", out_col: str =
     return StopWordsRemover(inputCol=tokens_col, outputCol=out_col, caseSensitive=False).transform(df)
 
 
+def token_buckets(tokens: DataFrame, token_col: str = "token", num_features: int = NUM_FEATURES) -> DataFrame:
+    """(token, bucket) for every distinct token, hashed exactly as ``HashingTF`` does.
+
+    Each distinct token is hashed once, inside the JVM, by running ``HashingTF`` on a
+    one-token document and reading the position of its single count.
+    """
+    distinct = tokens.select(F.col(token_col).alias("token")).distinct()
+    hashed = HashingTF(inputCol="_one", outputCol="_v", numFeatures=num_features).transform(
+        distinct.withColumn("_one", F.array("token"))
+    )
+    position = F.array_position(vector_to_array(F.col("_v"), "float64"), F.lit(1.0))
+    return hashed.select("token", (position - 1).cast("int").alias("bucket"))
+
+
 def term_counts(
     df: DataFrame, keys: list[str], tokens_col: str, num_features: int = NUM_FEATURES,
     bucket: str = "bucket", count: str = "count",
 ) -> DataFrame:
-    """One row per (keys..., bucket) with the number of tokens hashed into that bucket."""
-    tf = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=num_features).transform(df)
-    return tf.select(*keys, F.inline(vector_entries("_tf", bucket, count)))
+    """One row per (keys..., bucket) with the number of tokens hashed into that bucket.
+
+    Tokens are exploded to rows and joined to the bucket of each distinct token, then
+    counted with a partial (map-side) aggregation. The token dictionary is joined by
+    adaptive execution: broadcast when it turns out small, shuffled otherwise, with
+    skewed join partitions split.
+    """
+    exploded = df.select(*keys, F.explode(F.col(tokens_col)).alias("token"))
+    buckets = token_buckets(exploded, "token", num_features)
+    return (
+        exploded.join(buckets, "token")
+        .groupBy(*keys, F.col("bucket").alias(bucket))
+        .agg(F.count(F.lit(1)).cast("double").alias(count))
+    )
 
 
 def idf_weights(

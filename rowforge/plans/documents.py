@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowforge.operators.partitioning import spread
 from rowforge.operators.sampling import split_parts
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -20,7 +21,7 @@ SEED = 42
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that have a labels row (inner match on doc_id)."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     return docs.join(labels, "doc_id", "inner")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowforge.operators import text as T
 from rowforge.operators.evaluation import classification_metrics
 from rowforge.operators.features import fill_text, text_stages
+from rowforge.operators.partitioning import spread
 from rowforge.operators.ranking import frequency_index
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -27,7 +28,7 @@ SEED = 42
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "incident_reports")
+    return spread(read_table(spark, data_dir, "incident_reports"), "report_id")
 
 
 def distinct_reports(raw: DataFrame) -> DataFrame:
@@ -126,12 +127,14 @@ def fit_category_models(spark: SparkSession, data_dir: str, out: str, seed: int
     plus ``forest_pipeline`` (features, labels and forest as one transform) for scoring.
     """
     ingested = fill_text(ingested_reports(_reports(spark, data_dir)), ["descript"])
-    train = ingested.where(F.col("split") == "train")
+    train = ingested.where(F.col("split") == "train").cache()
     test = ingested.where(F.col("split") == "test")
     stages, vec = feature_pipeline()
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
     features = Pipeline(stages=stages + [indexer]).fit(train)
-    train_vec = features.transform(train).select("report_id", "label", F.col(vec).alias("features")).cache()
+    train_vec = spread(
+        features.transform(train).select("report_id", "label", F.col(vec).alias("features")), "report_id"
+    ).cache()
     forest = RandomForestClassifier(numTrees=20, seed=seed, labelCol="label", featuresCol="features").fit(train_vec)
     tree = DecisionTreeClassifier(impurity="gini", seed=seed, labelCol="label", featuresCol="features").fit(train_vec)
     labels = features.stages[-1].labels
@@ -145,6 +148,7 @@ def fit_category_models(spark: SparkSession, data_dir: str, out: str, seed: int
     ])
     scoring.save(f"{out}/forest_pipeline")
     train_vec.unpersist()
+    train.unpersist()
     return {"features": features, "forest": forest, "tree": tree, "labels": labels, "test": test,
             "vector": vec}
 

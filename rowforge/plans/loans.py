@@ -20,6 +20,7 @@ from rowforge.operators import evaluation as E
 from rowforge.operators import profiling as P
 from rowforge.operators.models import coefficients
 from rowforge.operators.ranking import frequency_index
+from rowforge.operators.partitioning import spread
 from rowforge.operators.sampling import keyed_poisson_sample, keyed_split, split_parts
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -183,7 +184,7 @@ def fit_rate_models(spark: SparkSession, data_dir: str, out: str, seed: int = SE
     feats = feature_columns(numeric)
     data = write_table(_assembled(numeric), f"{out}/assembled")
     train, test = split_parts(data, "id", seed)
-    train = train.cache()
+    train = spread(train, "id").cache()
     enet = elastic_net().fit(train)
     ols = LinearRegression(regParam=0.0, solver="normal").fit(train)
     enet.save(f"{out}/elastic_net_model")
@@ -231,7 +232,7 @@ def loan_elastic_net_grid(
     """
     numeric = numeric_table(spark, data_dir)
     train, _ = split_parts(_assembled(numeric), "id", seed)
-    train = train.cache()
+    train = spread(train, "id").cache()
     train.count()
     grid = [(round(0.01 * i, 2), round(0.1 * j, 1)) for i in range(1, 16) for j in range(3, 9)]
 

@@ -20,6 +20,7 @@ from rowforge.functions.registry import register_functions
 from rowforge.operators import evaluation as E
 from rowforge.operators import text as T
 from rowforge.operators.features import fill_text, text_stages
+from rowforge.operators.partitioning import spread
 from rowforge.operators.sampling import split_parts
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -33,7 +34,7 @@ SEED = 42
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profiles")
+    return spread(read_table(spark, data_dir, "profiles"), "unit_id")
 
 
 def malformed(col: str = "gender_confidence"):
@@ -155,19 +156,28 @@ def profile_feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gender_feature_stages() -> tuple[list, list[str]]:
-    """Per-field text stages (tokens, stop words, 1,000 buckets, IDF) and the colour token."""
+    """Per-field hashed term counts (text, description, name: tokens without stop words;
+    link colour: one lower-cased token), assembled into 4 x 1,000 dimensions and
+    weighted by one IDF.
+
+    IDF weighs each dimension by its own document frequency, so one IDF over the
+    concatenated counts equals a separate IDF per field, at the cost of one pass
+    over the training rows instead of four.
+    """
     stages, vectors = [], []
     for f in TEXT_FIELDS:
-        s, v = text_stages(f, f)
+        s, v = text_stages(f, f, idf=False)
         stages += s
         vectors.append(v)
     stages += [
         SQLTransformer(statement="SELECT *, array(lower(link_color)) AS link_color_tokens FROM __THIS__"),
         HashingTF(inputCol="link_color_tokens", outputCol="link_color_tf", numFeatures=1000),
-        IDF(inputCol="link_color_tf", outputCol="link_color_tfidf"),
     ]
-    vectors.append("link_color_tfidf")
-    stages.append(VectorAssembler(inputCols=vectors, outputCol="features"))
+    vectors.append("link_color_tf")
+    stages += [
+        VectorAssembler(inputCols=vectors, outputCol="term_counts"),
+        IDF(inputCol="term_counts", outputCol="features"),
+    ]
     return stages, vectors
 
 
@@ -180,10 +190,13 @@ def fit_gender_models(spark: SparkSession, data_dir: str, out: str, seed: int =
     then a 20-tree forest and a Gini tree on the cached training vectors."""
     rows = _model_input(training_rows(_profiles(spark, data_dir)))
     train, test = split_parts(rows, "unit_id", seed)
+    train = train.cache()
     stages, _ = gender_feature_stages()
     indexer = StringIndexer(inputCol="gender", outputCol="label", handleInvalid="keep")
     features = Pipeline(stages=stages + [indexer]).fit(train)
-    train_vec = features.transform(train).select("unit_id", "gender", "label", "features").cache()
+    train_vec = spread(
+        features.transform(train).select("unit_id", "gender", "label", "features"), "unit_id"
+    ).cache()
     forest = RandomForestClassifier(numTrees=20, seed=seed, labelCol="label").fit(train_vec)
     tree = DecisionTreeClassifier(impurity="gini", maxBins=32, seed=seed, labelCol="label").fit(train_vec)
     labels = features.stages[-1].labels
@@ -192,6 +205,8 @@ def fit_gender_models(spark: SparkSession, data_dir: str, out: str, seed: int =
     tree.save(f"{out}/tree_model")
     PipelineModel(stages=[*features.stages[:-1], forest, IndexToString(
         inputCol="prediction", outputCol="predicted_gender", labels=labels)]).save(f"{out}/forest_pipeline")
+    train_vec.count()
+    train.unpersist()
     return {"features": features, "forest": forest, "tree": tree, "labels": labels, "train": train,
             "test": test, "train_vec": train_vec}
 
@@ -269,11 +284,13 @@ def profile_gender_holdout(
         F.col("gender").isNotNull() & F.col("text").isNotNull()
     ).select("unit_id", "gender", "text")
     train, test = split_parts(rows, "unit_id", seed)
+    train = train.cache()
     stages, vec = text_stages("text", "text")
     indexer = StringIndexer(inputCol="gender", outputCol="label", handleInvalid="keep")
     features = Pipeline(stages=stages + [indexer]).fit(train)
-    train_vec = features.transform(train).select("label", F.col(vec).alias("features")).cache()
+    train_vec = spread(features.transform(train).select("label", F.col(vec).alias("features"))).cache()
     forest = RandomForestClassifier(numTrees=20, seed=seed, labelCol="label").fit(train_vec)
+    train.unpersist()
     labels = features.stages[-1].labels
     scored = forest.transform(features.transform(test).withColumnRenamed(vec, "features"))
     decoded = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowforge.functions.parsing import line_total, month_first_timestamp, days_before
 from rowforge.operators import retail as R
+from rowforge.operators.partitioning import spread
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
 
@@ -22,7 +23,7 @@ AS_OF = "2024-07-01"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "retail_lines")
+    return spread(read_table(spark, data_dir, "retail_lines"))
 
 
 def ingest_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
