@@ -172,29 +172,63 @@ def _block_pair_mst(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def candidate_edges(points: DataFrame, id_col: str = "point_id", vec: str = "vec",
-                    block_size: int = BLOCK_SIZE) -> DataFrame:
+                    block_size: int = BLOCK_SIZE) -> tuple[DataFrame, int]:
     """Union of the block pairs' spanning trees: O(n x blocks) edges containing the
-    global minimum spanning tree."""
+    global minimum spanning tree. Also returns the number of blocks."""
     n = points.count()
     blocks = block_count(n, block_size)
     spread = _blocked(points, blocks, id_col, vec, [])
-    return (
-        spread.groupBy("lo", "hi").applyInPandas(lambda pdf: _block_pair_mst(pdf[["id", "vec"]]), EDGE_SCHEMA)
-        .distinct()
-    )
+
+    def tree_of_pair(pdf: pd.DataFrame) -> pd.DataFrame:
+        tree = _block_pair_mst(pdf[["id", "vec"]])
+        tree.insert(0, "hi", pdf["hi"].iloc[0] if len(pdf) else 0)
+        tree.insert(0, "lo", pdf["lo"].iloc[0] if len(pdf) else 0)
+        return tree.astype({"lo": "int64", "hi": "int64"})
+
+    edges = spread.groupBy("lo", "hi").applyInPandas(tree_of_pair, "lo bigint, hi bigint, " + EDGE_SCHEMA)
+    return edges, blocks
+
+
+def _resolve_pointers(best: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """(c, root) for Borůvka's choice table by pointer jumping.
+
+    Every component points at the component across its chosen edge; the pointers form
+    trees whose only cycle is a pair choosing each other, broken towards the smaller
+    id. Each jump replaces a pointer by its pointer's pointer, so the number of jumps
+    grows with the logarithm of the tree depth.
+    """
+    ptr = best.select("c", F.col("other").alias("p"))
+    back = ptr.select(F.col("c").alias("p"), F.col("p").alias("pp"))
+    ptr = ptr.join(back, "p", "left").select(
+        "c", F.when((F.col("pp") == F.col("c")) & (F.col("c") < F.col("p")), F.col("c")).otherwise(F.col("p")).alias("p")
+    ).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        nxt = ptr.alias("a").join(ptr.alias("b"), F.col("a.p") == F.col("b.c"), "left").select(
+            F.col("a.c").alias("c"), F.coalesce(F.col("b.p"), F.col("a.p")).alias("p"),
+            (F.coalesce(F.col("b.p"), F.col("a.p")) != F.col("a.p")).alias("moved"),
+        ).checkpoint(eager=True)
+        ptr = nxt.select("c", "p")
+        if nxt.where("moved").limit(1).count() == 0:
+            break
+    return ptr.select("c", F.col("p").alias("root"))
 
 
 def minimum_spanning_tree(points: DataFrame, id_col: str = "point_id", vec: str = "vec",
                           block_size: int = BLOCK_SIZE, max_rounds: int = 64) -> DataFrame:
     """The n - 1 edges (id_a < id_b, distance) of the Euclidean minimum spanning tree.
 
-    Borůvka rounds: every component takes its lightest outgoing candidate edge (a
-    grouped minimum of the total order), the chosen edges join the tree, and
-    components are merged by connected components on the chosen edges.
+    With at most two blocks one block pair holds every point, and its tree is the
+    answer. Otherwise Borůvka rounds run on the candidate edges: every component takes
+    its lightest outgoing edge (a grouped minimum of the total order), the chosen
+    edges join the tree, and components are merged by pointer jumping.
     """
-    edges = candidate_edges(points, id_col, vec, block_size).checkpoint(eager=True)
-    comp = points.select(F.col(id_col).alias("vertex"), F.col(id_col).alias("component")).checkpoint(eager=True)
-    tree = None
+    candidates, blocks = candidate_edges(points, id_col, vec, block_size)
+    if blocks <= 2:
+        whole = candidates.where((F.col("lo") == 0) & (F.col("hi") == blocks - 1))
+        return whole.select("id_a", "id_b", "distance").checkpoint(eager=True)
+    edges = candidates.select("id_a", "id_b", "distance").distinct().checkpoint(eager=True)
+    comp = points.select(F.col(id_col).alias("vertex"), F.col(id_col).alias("component"))
+    chosen_rounds = []
     for _ in range(max_rounds):
         labelled = (
             edges.join(comp.select(F.col("vertex").alias("id_a"), F.col("component").alias("ca")), "id_a")
@@ -211,22 +245,20 @@ def minimum_spanning_tree(points: DataFrame, id_col: str = "point_id", vec: str
             "c", F.col("s.k.id_a").alias("id_a"), F.col("s.k.id_b").alias("id_b"),
             F.col("s.k.distance").alias("distance"), F.col("s.other").alias("other"),
         ).checkpoint(eager=True)
-        chosen = best.select("id_a", "id_b", "distance").distinct()
-        tree = chosen if tree is None else tree.unionByName(chosen)
-        tree = tree.checkpoint(eager=True)
-        merged = connected_components(
-            best.select(F.col("c").alias("u"), F.col("other").alias("v")),
-            comp.select(F.col("component").alias("vertex")).distinct(),
-        )
+        chosen_rounds.append(best.select("id_a", "id_b", "distance"))
+        roots = _resolve_pointers(best)
         comp = (
-            comp.join(merged.select(F.col("vertex").alias("component"), F.col("component").alias("nc")), "component")
-            .select("vertex", F.col("nc").alias("component"))
+            comp.join(roots.withColumnRenamed("c", "component"), "component", "left")
+            .select("vertex", F.coalesce(F.col("root"), F.col("component")).alias("component"))
             .checkpoint(eager=True)
         )
         edges = labelled.select("id_a", "id_b", "distance")
-    if tree is None:
+    if not chosen_rounds:
         return points.sparkSession.createDataFrame([], EDGE_SCHEMA)
-    return tree
+    tree = chosen_rounds[0]
+    for more in chosen_rounds[1:]:
+        tree = tree.unionByName(more)
+    return tree.distinct()
 
 
 def number_merges(tree: DataFrame) -> DataFrame:

@@ -104,11 +104,26 @@ def quarantined_lines(validated: DataFrame) -> DataFrame:
 
 
 def usable_lines(raw: DataFrame) -> DataFrame:
-    """Usable lines reduced to what the aggregates need: keys, time and exact total."""
-    return (
-        validate_lines(raw)
-        .where(F.col("reason").isNull())
-        .select("customer_id", "invoice_no", "country", "invoice_ts", exact_total().alias("total"))
+    """Usable lines reduced to what the aggregates need: keys, time and exact total.
+
+    The test is a plain conjunction, so the not-null parts reach the Parquet scan as
+    pushed filters.
+    """
+    complete = F.lit(True)
+    for c in RAW_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    typed = raw.where(complete).withColumns(
+        {
+            "quantity_value": whole_number("quantity"),
+            "price_value": plain_decimal("unit_price"),
+            "invoice_ts": month_first_timestamp("invoice_date"),
+        }
+    )
+    readable = (
+        F.col("quantity_value").isNotNull() & F.col("price_value").isNotNull() & F.col("invoice_ts").isNotNull()
+    )
+    return typed.where(readable).select(
+        "customer_id", "invoice_no", "country", "invoice_ts", exact_total().alias("total")
     )
 
 

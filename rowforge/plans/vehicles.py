@@ -50,14 +50,13 @@ def vehicle_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_vehicles(typed: DataFrame) -> DataFrame:
-    """Missing mpg and horsepower replaced by their means over all rows (one pass)."""
-    means = typed.agg(*[F.avg(c).alias(c) for c in IMPUTED])
-    return typed.crossJoin(F.broadcast(means.select(*[F.col(c).alias(f"_mean_{c}") for c in IMPUTED]))).select(
-        *[
-            F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) if c in IMPUTED else F.col(c)
-            for c in typed.columns
-        ]
-    )
+    """Missing mpg and horsepower replaced by their means over all rows.
+
+    The means are learned in one aggregation pass and applied as constants, as a
+    fitted imputer would.
+    """
+    means = typed.agg(*[F.avg(c).alias(c) for c in IMPUTED]).first()
+    return typed.withColumns({c: F.coalesce(F.col(c), F.lit(means[c]).cast("double")) for c in IMPUTED})
 
 
 def vehicle_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
