@@ -58,17 +58,17 @@ def month_first_timestamp(c: Column | str) -> Column:
     """Parse 'M/d/yyyy H:mm' text ('1/3/2022 7:28') to timestamp_ntz.
 
     The whole text must have that form; impossible dates and times (2/30, 24:00) and
-    any other layout (ISO, empty, 'N/A') give null.
+    any other layout (ISO, empty, 'N/A') give null. The text is parsed with an explicit
+    '+0000' offset and the instant turned back into wall-clock time arithmetically, so
+    the session time zone (and its daylight-saving gaps) can never shift the result.
     """
     c = _col(c)
+    instant = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("M/d/yyyy H:mm Z"))
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.when(c.rlike(MONTH_FIRST_PATTERN), wall)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, MONTH_FIRST_PATTERN, i).cast("int")
 
-    return F.when(
-        c.rlike(MONTH_FIRST_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
-    )
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def as_date_literal(as_of: str | _dt.date) -> Column:
