@@ -9,6 +9,7 @@ has at least that many partitions, and is returned unchanged: no extra shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
@@ -17,3 +18,30 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+# Largest dictionary (in rows) that is copied to every task instead of shuffled.
+BROADCAST_ROWS = 200_000
+
+
+def join_dictionary(
+    facts: DataFrame,
+    dictionary: DataFrame,
+    on,
+    how: str = "inner",
+    limit: int = BROADCAST_ROWS,
+    rows: int | None = None,
+) -> DataFrame:
+    """Join ``facts`` to a lookup table, broadcasting it only when it is proven small.
+
+    Unless the caller passes its exact size in ``rows``, the dictionary is
+    checkpointed (computed once) and its rows counted; at most ``limit`` rows are
+    broadcast. A larger dictionary is joined with a shuffle, where adaptive execution
+    splits partitions that a hot key makes large.
+    """
+    if rows is None:
+        dictionary = dictionary.checkpoint(eager=True)
+        rows = dictionary.count()
+    if rows <= limit:
+        return facts.join(F.broadcast(dictionary), on, how)
+    return facts.join(dictionary, on, how)

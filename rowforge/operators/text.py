@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowforge.operators.features import NUM_FEATURES
+from rowforge.operators.partitioning import join_dictionary
 
 
 def tokenize(df: DataFrame, text_col: str, out_col: str = "tokens") -> DataFrame:
@@ -51,14 +52,13 @@ def term_counts(
     """One row per (keys..., bucket) with the number of tokens hashed into that bucket.
 
     Tokens are exploded to rows and joined to the bucket of each distinct token, then
-    counted with a partial (map-side) aggregation. The token dictionary is joined by
-    adaptive execution: broadcast when it turns out small, shuffled otherwise, with
-    skewed join partitions split.
+    counted with a partial (map-side) aggregation. The token dictionary is broadcast
+    when its counted size is within the broadcast limit and shuffled otherwise.
     """
     exploded = df.select(*keys, F.explode(F.col(tokens_col)).alias("token"))
     buckets = token_buckets(exploded, "token", num_features)
     return (
-        exploded.join(buckets, "token")
+        join_dictionary(exploded, buckets, "token")
         .groupBy(*keys, F.col("bucket").alias(bucket))
         .agg(F.count(F.lit(1)).cast("double").alias(count))
     )

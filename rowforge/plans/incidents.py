@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowforge.operators import text as T
 from rowforge.operators.evaluation import classification_metrics
 from rowforge.operators.features import fill_text, text_stages
-from rowforge.operators.partitioning import spread
+from rowforge.operators.partitioning import join_dictionary, spread
 from rowforge.operators.ranking import frequency_index
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -105,7 +105,7 @@ def category_index_keep_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary = category_dictionary(ingested_reports(raw))
     k = dictionary.count()
     reports = distinct_reports(raw).select("report_id", "category")
-    joined = reports.join(dictionary.select("category", "index"), "category", "left")
+    joined = join_dictionary(reports, dictionary.select("category", "index"), "category", "left")
     label_index = F.coalesce(F.col("index"), F.lit(float(k)))
     return joined.select(
         "report_id",

@@ -20,7 +20,7 @@ from rowforge.operators import evaluation as E
 from rowforge.operators import profiling as P
 from rowforge.operators.models import coefficients
 from rowforge.operators.ranking import frequency_index
-from rowforge.operators.partitioning import spread
+from rowforge.operators.partitioning import join_dictionary, spread
 from rowforge.operators.sampling import keyed_poisson_sample, keyed_split, split_parts
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -91,17 +91,19 @@ def loan_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_loans(ingested: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All-double ``<name>_final`` columns; rows with any missing value are dropped.
 
-    Each category column is joined to its slice of the dictionary. Adaptive execution
-    broadcasts the slices that turn out small at run time and shuffles the large
-    ones (free-text titles), and splits a join partition that a hot value makes big.
+    Each category column is joined to its slice of the dictionary: a slice is
+    broadcast when its counted size is within the broadcast limit, otherwise joined
+    with a shuffle in which adaptive execution splits partitions a hot value makes big.
     """
     kept = [c for c in ingested.columns if c != "id"]
+    frozen = dictionary.checkpoint(eager=True)
+    sizes = {r["column"]: r["count"] for r in frozen.groupBy("column").count().collect()}
     df = ingested
     for c in CATEGORIES:
-        slice_ = dictionary.where(F.col("column") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("index").alias(f"_i_{c}")
+        slice_ = frozen.where(F.col("column") == c).select(
+            F.col("value").alias(c), F.col("index").alias(f"_i_{c}")
         )
-        df = df.join(slice_, df[c] == slice_[f"_v_{c}"], "left")
+        df = join_dictionary(df, slice_, c, "left", rows=sizes.get(c, 0))
     finals = []
     for c in kept:
         if c in CATEGORIES:
@@ -162,8 +164,11 @@ def feature_columns(numeric: DataFrame) -> list[str]:
 
 def loan_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of every loan feature (the rate label left out), one pass."""
-    numeric = numeric_table(spark, data_dir)
-    return P.correlation_matrix(numeric, feature_columns(numeric))
+    numeric = numeric_table(spark, data_dir).cache()
+    try:
+        return P.correlation_matrix(numeric, feature_columns(numeric))
+    finally:
+        numeric.unpersist()
 
 
 def _assembled(numeric: DataFrame) -> DataFrame:
