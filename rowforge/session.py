@@ -44,3 +44,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one run of ``job``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{checkpoint_base(spark)}/rowforge/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path))
