@@ -4,7 +4,8 @@ contractions (Kiveris et al., 2014, "Connected Components in MapReduce and Beyon
 Every round is a pair of aggregations and joins over the edge table; the number of
 rounds grows with the logarithm of the number of vertices, not with the length of the
 longest chain, so the long chains that single linkage produces converge quickly. The
-edge table is checkpointed every round to keep the plan short. A vertex with very many
+edge table is checkpointed every round: each star step reads its input twice, so
+without the checkpoint the query plan would grow fourfold per round. A vertex with very many
 neighbours is reduced by map-side partial aggregation before the shuffle.
 """
 
