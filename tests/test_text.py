@@ -103,3 +103,18 @@ def test_incident_hashing_and_tfidf_consistent(spark, sf001):
     weights = incidents.tfidf_weights(spark, sf001)
     assert weights.where("weight < 0").count() == 0
     assert weights.select("report_id", "bucket").distinct().count() == weights.count()
+
+
+def test_stated_stop_words_are_sparks(spark):
+    from rowforge.plans.incidents_sql import ENGLISH_STOP_WORDS
+
+    assert ENGLISH_STOP_WORDS == list(StopWordsRemover.loadDefaultStopWords("english"))
+
+
+def test_incident_token_jobs_match_sql(spark, sf001):
+    from rowforge.plans import incidents_sql
+    from tests.oracle import assert_same, duck
+
+    con = duck(sf001)
+    assert_same(incidents.tokenize_descriptions(spark, sf001), con, incidents_sql.TOKENIZE_DESCRIPTIONS_SQL)
+    assert_same(incidents.remove_stop_words(spark, sf001), con, incidents_sql.REMOVE_STOP_WORDS_SQL)
