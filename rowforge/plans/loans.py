@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rowforge.functions.parsing import lenient_double, percent_value
 from rowforge.operators import evaluation as E
 from rowforge.operators import profiling as P
+from rowforge.operators.cleaning import drop_missing
 from rowforge.operators.models import coefficients
 from rowforge.operators.ranking import frequency_index
 from rowforge.operators.partitioning import join_dictionary, spread
@@ -45,7 +46,7 @@ def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest(raw: DataFrame) -> DataFrame:
     """Drop the unused columns, then every row with a null in what remains."""
-    return raw.drop(*UNUSED).na.drop(how="any")
+    return drop_missing(raw.drop(*UNUSED))
 
 
 def loans_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

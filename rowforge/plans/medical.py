@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer, Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.functions.parsing import lenient_double
+from rowforge.operators.cleaning import cast_lenient
 from rowforge.operators import profiling as P
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -22,7 +22,7 @@ AGE_SPLITS = [float("-inf"), 24.0, 35.0, 45.0, 55.0, float("inf")]
 
 
 def typed_charges(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({c: lenient_double(c) for c in MEASURES})
+    return cast_lenient(raw, MEASURES)
 
 
 def impute_and_band(typed: DataFrame) -> DataFrame:

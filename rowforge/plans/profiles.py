@@ -19,6 +19,7 @@ from rowforge.functions.parsing import hex_to_long_text
 from rowforge.functions.registry import register_functions
 from rowforge.operators import evaluation as E
 from rowforge.operators import text as T
+from rowforge.operators.cleaning import drop_missing, drop_sentinels, keep_values
 from rowforge.operators.features import fill_text, text_stages
 from rowforge.operators.partitioning import spread
 from rowforge.operators.sampling import split_parts
@@ -89,10 +90,10 @@ def filter_steps(raw: DataFrame) -> list[tuple[str, object]]:
 
 def training_rows(raw: DataFrame) -> DataFrame:
     """Two-class, well-formed profiles with all text present and readable colours."""
-    df = raw
-    for _, predicate in filter_steps(raw):
-        df = df.where(predicate)
-    return decode_colours(df).select(
+    two_class = keep_values(raw.where(~malformed()), "gender", CLASSES)
+    complete = drop_missing(two_class, REQUIRED)
+    decoded = drop_sentinels(decode_colours(complete), ["link_color_long", "sidebar_color_long"], SENTINELS)
+    return decoded.select(
         "unit_id", "gender", "description", "name", "text", "link_color", "link_color_long", "sidebar_color_long"
     )
 

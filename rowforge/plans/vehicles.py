@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.functions.parsing import lenient_double
+from rowforge.operators.cleaning import cast_lenient, drop_missing
 from rowforge.operators import evaluation as E
 from rowforge.operators import profiling as P
 from rowforge.operators.features import unit_vector_pipeline, vector_as_array
@@ -28,7 +28,7 @@ SEED = 42
 
 def typed_vehicles(raw: DataFrame) -> DataFrame:
     """mpg and horsepower read as numbers after trimming; junk becomes null."""
-    return raw.withColumns({"mpg": lenient_double("mpg"), "horsepower": lenient_double("horsepower")})
+    return cast_lenient(raw, ["mpg", "horsepower"])
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_rows(typed: DataFrame) -> DataFrame:
-    return typed.na.drop(how="any")
+    return drop_missing(typed)
 
 
 def vehicle_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

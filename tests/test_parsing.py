@@ -66,3 +66,19 @@ def test_sql_named_functions(spark):
                     "strip_percent(' 10.65%') AS p").first()
     assert (row.h, row.n, row.p) == ("33972", "-1", " 10.65")
     assert F is not None
+
+
+def test_cleaning_operators(spark):
+    from rowforge.operators.cleaning import cast_all_double, cast_lenient, drop_missing, drop_sentinels, keep_values
+
+    df = spark.createDataFrame(
+        [(1, "male", " 12.5", "0084B4"), (2, "Male", "NA", "000000"), (3, None, "7", None), (4, "female", "", "-1")],
+        "id bigint, g string, x string, c string",
+    )
+    assert [r.x for r in cast_lenient(df, ["x"]).orderBy("id").collect()] == [12.5, None, 7.0, None]
+    assert [r.id for r in keep_values(df, "g", ["male", "female"]).orderBy("id").collect()] == [1, 4]
+    assert [r.id for r in drop_sentinels(df, ["c"]).collect()] == [1, 2]
+    assert [r.id for r in drop_missing(cast_lenient(df, ["x"])).collect()] == [1]
+    wide = cast_all_double(df.select("id", "x"), keep=["id"])
+    assert wide.columns == ["id", "x_final"]
+    assert sorted(r.x_final for r in wide.collect() if r.x_final is not None) == [7.0, 12.5]
