@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowforge.session import checkpoint_base
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("u"), F.col("v")).unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -39,6 +41,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     ``edges`` has columns (u, v); ``vertices`` a column ``vertex``. Vertices without
     edges form their own components.
     """
+    checkpoint_base(edges.sparkSession)
     current = edges.select(F.col("u").cast("bigint"), F.col("v").cast("bigint")).where(F.col("u") != F.col("v"))
     current = current.checkpoint(eager=True)
     previous_signature = None

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.graph import connected_components
 from rowforge.operators.ranking import with_row_index
+from rowforge.session import checkpoint_base
 
 BLOCK_SIZE = 1024
 EDGE_SCHEMA = "id_a bigint, id_b bigint, distance double"
@@ -222,6 +223,7 @@ def minimum_spanning_tree(points: DataFrame, id_col: str = "point_id", vec: str
     its lightest outgoing edge (a grouped minimum of the total order), the chosen
     edges join the tree, and components are merged by pointer jumping.
     """
+    checkpoint_base(points.sparkSession)
     candidates, blocks = candidate_edges(points, id_col, vec, block_size)
     if blocks <= 2:
         whole = candidates.where((F.col("lo") == 0) & (F.col("hi") == blocks - 1))

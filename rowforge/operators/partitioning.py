@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowforge.session import checkpoint_base
+
 
 def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
     """``df`` with at least ``min_partitions`` (default: the cluster's cores) partitions."""
@@ -40,6 +42,7 @@ def join_dictionary(
     splits partitions that a hot key makes large.
     """
     if rows is None:
+        checkpoint_base(dictionary.sparkSession)
         dictionary = dictionary.checkpoint(eager=True)
         rows = dictionary.count()
     if rows <= limit:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowforge.session import checkpoint_base
+
 
 def with_row_index(df: DataFrame, order_by: list[Column | str], name: str = "row_index") -> DataFrame:
     """``df`` sorted by ``order_by`` with a 0-based consecutive index column ``name``.
@@ -18,6 +20,7 @@ def with_row_index(df: DataFrame, order_by: list[Column | str], name: str = "row
     The sorted rows are checkpointed so that the partition ids and positions used for
     the offsets are the ones the final rows carry.
     """
+    checkpoint_base(df.sparkSession)
     sorted_df = df.orderBy(*order_by).select(
         "*",
         F.spark_partition_id().alias("_part"),

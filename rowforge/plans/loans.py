@@ -24,6 +24,7 @@ from rowforge.operators.ranking import frequency_index
 from rowforge.operators.partitioning import join_dictionary, spread
 from rowforge.operators.sampling import keyed_poisson_sample, keyed_split, split_parts
 from rowforge.plans.common import output_dir
+from rowforge.session import checkpoint_base
 from rowforge.sources import read_table, write_table
 
 # Columns the rate models never use: identifiers, free text, mostly empty or constant.
@@ -97,6 +98,7 @@ def numeric_loans(ingested: DataFrame, dictionary: DataFrame) -> DataFrame:
     with a shuffle in which adaptive execution splits partitions a hot value makes big.
     """
     kept = [c for c in ingested.columns if c != "id"]
+    checkpoint_base(dictionary.sparkSession)
     frozen = dictionary.checkpoint(eager=True)
     sizes = {r["column"]: r["count"] for r in frozen.groupBy("column").count().collect()}
     df = ingested
