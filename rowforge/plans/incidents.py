@@ -123,8 +123,8 @@ def fit_category_models(spark: SparkSession, data_dir: str, out: str, seed: int
     """Fit the text features, a 20-tree forest and a tree on the training reports.
 
     The features are fitted and materialised once, then both classifiers train on
-    the cached vectors. Saved: the feature transform, the label index and the models,
-    plus ``forest_pipeline`` (features, labels and forest as one transform) for scoring.
+    the cached vectors. Each model is saved as one scoring pipeline (text features,
+    model and label decoding): ``forest_pipeline`` and ``tree_pipeline``.
     """
     ingested = fill_text(ingested_reports(_reports(spark, data_dir)), ["descript"])
     train = ingested.where(F.col("split") == "train").cache()
@@ -138,22 +138,19 @@ def fit_category_models(spark: SparkSession, data_dir: str, out: str, seed: int
     forest = RandomForestClassifier(numTrees=20, seed=seed, labelCol="label", featuresCol="features").fit(train_vec)
     tree = DecisionTreeClassifier(impurity="gini", seed=seed, labelCol="label", featuresCol="features").fit(train_vec)
     labels = features.stages[-1].labels
-    features.save(f"{out}/feature_transform")
-    forest.save(f"{out}/forest_model")
-    tree.save(f"{out}/tree_model")
-    scoring = PipelineModel(stages=[
-        *features.stages[:-1],
-        _renamed_forest(forest, vec),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
-    ])
-    scoring.save(f"{out}/forest_pipeline")
+    for name, model in (("forest", forest), ("tree", tree)):
+        PipelineModel(stages=[
+            *features.stages[:-1],
+            _with_features_col(model, vec),
+            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
+        ]).save(f"{out}/{name}_pipeline")
     train_vec.unpersist()
     train.unpersist()
     return {"features": features, "forest": forest, "tree": tree, "labels": labels, "test": test,
             "vector": vec}
 
 
-def _renamed_forest(model, features_col: str):
+def _with_features_col(model, features_col: str):
     return model.copy().setFeaturesCol(features_col)
 
 

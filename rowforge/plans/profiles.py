@@ -188,7 +188,11 @@ def _model_input(rows: DataFrame) -> DataFrame:
 
 def fit_gender_models(spark: SparkSession, data_dir: str, out: str, seed: int = SEED) -> dict:
     """Split training rows 70/30 by unit_id, fit features on the training part only,
-    then a 20-tree forest and a Gini tree on the cached training vectors."""
+    then a 20-tree forest and a Gini tree on the cached training vectors.
+
+    Each model is saved as one scoring pipeline (text features, model and label
+    decoding) under ``out``: ``forest_pipeline`` and ``tree_pipeline``.
+    """
     rows = _model_input(training_rows(_profiles(spark, data_dir)))
     train, test = split_parts(rows, "unit_id", seed)
     train = train.cache()
@@ -201,11 +205,9 @@ def fit_gender_models(spark: SparkSession, data_dir: str, out: str, seed: int =
     forest = RandomForestClassifier(numTrees=20, seed=seed, labelCol="label").fit(train_vec)
     tree = DecisionTreeClassifier(impurity="gini", maxBins=32, seed=seed, labelCol="label").fit(train_vec)
     labels = features.stages[-1].labels
-    features.save(f"{out}/feature_transform")
-    forest.save(f"{out}/forest_model")
-    tree.save(f"{out}/tree_model")
-    PipelineModel(stages=[*features.stages[:-1], forest, IndexToString(
-        inputCol="prediction", outputCol="predicted_gender", labels=labels)]).save(f"{out}/forest_pipeline")
+    for name, model in (("forest", forest), ("tree", tree)):
+        decode = IndexToString(inputCol="prediction", outputCol="predicted_gender", labels=labels)
+        PipelineModel(stages=[*features.stages[:-1], model, decode]).save(f"{out}/{name}_pipeline")
     train_vec.count()
     train.unpersist()
     return {"features": features, "forest": forest, "tree": tree, "labels": labels, "train": train,

@@ -103,3 +103,23 @@ def test_incremental_store_replay_and_spanning_invoice(spark, landing):
     assert store.merged_batches() == ["a", "b", "c"]
     reopened = incremental.RfmStore(spark, f"{landing}/store")
     assert not reopened.merge(frames["a"], "a")
+
+
+def test_incident_stream_scoring_equals_batch(spark, sf001):
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from rowforge.operators.features import fill_text
+    from rowforge.plans import incidents
+    from rowforge.streaming import scoring
+
+    folder = tempfile.mkdtemp(prefix="rowforge-scoring-test-")
+    incidents.fit_category_models(spark, sf001, f"{folder}/models")
+    streamed = scoring.score_incident_stream(spark, sf001, f"{folder}/models", f"{folder}/out")
+    again = scoring.score_incident_stream(spark, sf001, f"{folder}/models", f"{folder}/out")
+    model = PipelineModel.load(f"{folder}/models/forest_pipeline")
+    reports = incidents.distinct_reports(incidents._reports(spark, sf001)).where(F.col("descript").isNotNull())
+    batch = model.transform(fill_text(reports, ["descript"])).select("report_id", "predicted_category")
+    want = sorted(tuple(r) for r in batch.collect())
+    assert sorted(tuple(r) for r in streamed.collect()) == want
+    assert again.count() == len(want)
