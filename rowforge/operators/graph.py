@@ -21,7 +21,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("u"), F.col("v")).unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
-    return larger.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    # Repeated edges are removed once per round, at the end of the small-star step.
+    return larger.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
