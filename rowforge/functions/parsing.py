@@ -85,11 +85,6 @@ def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
     return (whole_number(quantity).cast("decimal(20,0)") * plain_decimal(unit_price)).cast("double")
 
 
-def exact_line_total(quantity: Column | str, unit_price: Column | str) -> Column:
-    """Quantity times unit price as an exact decimal, for sums that are rounded later."""
-    return whole_number(quantity).cast("decimal(20,0)") * plain_decimal(unit_price)
-
-
 def round_money(c: Column | str, places: int = 2) -> Column:
     """Round an exact decimal half away from zero, then return it as double."""
     return F.round(_col(c), places).cast("double")

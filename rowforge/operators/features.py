@@ -77,12 +77,5 @@ def fill_text(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in cols})
 
 
-def vector_entries(vec: Column | str, index: str = "bucket", value: str = "value") -> Column:
-    """Non-zero (index, value) entries of a vector, for ``inline`` into rows."""
-    arr = vector_to_array(F.col(vec) if isinstance(vec, str) else vec, "float64")
-    pairs = F.transform(arr, lambda x, i: F.struct(i.alias(index), x.alias(value)))
-    return F.filter(pairs, lambda s: s[value] != 0)
-
-
 def vector_as_array(vec: str) -> Column:
     return vector_to_array(F.col(vec), "float64")

@@ -9,8 +9,6 @@ number of buckets (non-negative).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -83,7 +81,3 @@ def idf_weights(
     return weighted.withColumn(
         "weight", F.col(count) * F.log((F.lit(float(n_docs)) + 1.0) / (F.col("_d") + 1.0))
     ).drop("_d")
-
-
-def log_ratio(n: int, d: int) -> float:
-    return math.log((n + 1.0) / (d + 1.0))

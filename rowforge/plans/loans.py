@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.functions.parsing import lenient_double, percent_value
-from rowforge.operators import evaluation as E
 from rowforge.operators import profiling as P
 from rowforge.operators.cleaning import drop_missing
 from rowforge.operators.models import coefficients
@@ -277,7 +276,3 @@ def loan_rate_batch_scoring(
         fit_rate_models(spark, data_dir, f"{out}/fit")
         model_path = f"{out}/fit/elastic_net_model"
     return write_table(score_loans(spark, numeric_table(spark, data_dir), model_path), f"{out}/scored")
-
-
-def training_metrics(pred: DataFrame) -> DataFrame:
-    return E.regression_metrics(pred)

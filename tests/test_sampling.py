@@ -48,3 +48,12 @@ def test_loan_training_sample_law(spark, sf001):
     n = sample.count()
     assert abs(n - 0.03 * numeric) <= 5 * (0.03 * numeric) ** 0.5
     assert sample.groupBy("id").count().agg(F.max("count")).first()[0] <= 6
+
+
+def test_table_shape_counts_each_step(spark):
+    from rowforge.operators.profiling import table_shape
+
+    df = spark.range(10).withColumn("x", F.col("id") % 3)
+    rows = table_shape([("all", df), ("filtered", df.where("x = 0")), ("narrow", df.select("id"))]).collect()
+    assert [(r.step_order, r.step, r.rows, r.columns) for r in rows] == [
+        (1, "all", 10, 2), (2, "filtered", 4, 2), (3, "narrow", 10, 1)]
