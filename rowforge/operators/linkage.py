@@ -25,10 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowforge.operators.graph import connected_components
+from rowforge.operators.partitioning import join_dictionary
 from rowforge.operators.ranking import with_row_index
 from rowforge.session import checkpoint_base
 
 BLOCK_SIZE = 1024
+# Points above which one grid cell is split over several join tasks.
+HOT_CELL_ROWS = 100_000
 EDGE_SCHEMA = "id_a bigint, id_b bigint, distance double"
 
 
@@ -47,19 +50,29 @@ def distance_expr(a: str, b: str, dims: int) -> Column:
     return F.sqrt(sq)
 
 
-def pairs_within(points: DataFrame, max_distance: float, id_col: str = "point_id", vec: str = "vec") -> DataFrame:
-    """(id_a, id_b, distance) for every unordered pair with distance <= max_distance."""
+def pairs_within(
+    points: DataFrame,
+    max_distance: float,
+    id_col: str = "point_id",
+    vec: str = "vec",
+    hot_cell_rows: int = HOT_CELL_ROWS,
+) -> DataFrame:
+    """(id_a, id_b, distance) for every unordered pair with distance <= max_distance.
+
+    Grid join on cells of side ``max_distance``: every point probes its own and the
+    neighbouring cells. A cell holding more than ``hot_cell_rows`` points is salted:
+    its points are split over hashed sub-buckets and the probes into it are copied
+    once per sub-bucket, so no join task receives a whole crowded cell.
+    """
     dims = dimensions(points, vec)
     pts = points.select(F.col(id_col).alias("id"), F.col(vec).alias("vec"))
     if dims == 0:
         return pts.sparkSession.createDataFrame([], EDGE_SCHEMA)
     if max_distance <= 0:
-        same = pts.alias("a").join(pts.alias("b"), F.col("a.vec") == F.col("b.vec"))
-        return same.where(F.col("a.id") < F.col("b.id")).select(
-            F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(0.0).alias("distance")
-        )
+        return _equal_pairs(pts)
     g = min(dims, 3)
     side = float(max_distance) * (1.0 + 1e-9)
+    cell_cols = [f"c{i}" for i in range(g)]
     cells = [F.floor(F.col("vec")[i] / F.lit(side)).alias(f"c{i}") for i in range(g)]
     home = pts.select("id", "vec", *cells)
     offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
@@ -68,7 +81,23 @@ def pairs_within(points: DataFrame, max_distance: float, id_col: str = "point_id
         probe = probe.withColumn(f"o{i}", F.explode(offsets)).withColumn(f"c{i}", F.col(f"c{i}") + F.col(f"o{i}")).drop(
             f"o{i}"
         )
-    cond = [probe[f"c{i}"] == home[f"c{i}"] for i in range(g)]
+    sizes = home.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_cell_rows)
+    salts = sizes.select(*cell_cols, F.ceil(F.col("_n") / F.lit(hot_cell_rows)).cast("int").alias("_s"))
+    hot = salts.count()
+    if hot > 0:
+        checkpoint_base(points.sparkSession)
+        salts = salts.checkpoint(eager=True)
+    if hot == 0:
+        home = home.withColumn("_salt", F.lit(0))
+        probe = probe.withColumn("_salt", F.lit(0))
+    else:
+        home = join_dictionary(home, salts, cell_cols, "left", rows=hot).withColumn(
+            "_salt", F.pmod(F.xxhash64("id"), F.coalesce(F.col("_s"), F.lit(1))).cast("int")
+        ).drop("_s")
+        probe = join_dictionary(probe, salts, cell_cols, "left", rows=hot).withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_s"), F.lit(1)) - 1))
+        ).drop("_s")
+    cond = [probe[c] == home[c] for c in cell_cols] + [probe["_salt"] == home["_salt"]]
     joined = probe.alias("p").join(home.alias("h"), cond).where(F.col("p.id") < F.col("h.id"))
     dist = distance_expr("p.vec", "h.vec", dims)
     return joined.select(F.col("p.id").alias("id_a"), F.col("h.id").alias("id_b"), dist.alias("distance")).where(
@@ -76,6 +105,14 @@ def pairs_within(points: DataFrame, max_distance: float, id_col: str = "point_id
     )
 
 
+def _equal_pairs(pts: DataFrame) -> DataFrame:
+    """Pairs of points with identical coordinates (distance 0)."""
+    same = pts.alias("a").join(pts.alias("b"), F.col("a.vec") == F.col("b.vec"))
+    return same.where(F.col("a.id") < F.col("b.id")).select(
+        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(0.0).alias("distance")
+    )
+
+
 def closest_pair(points: DataFrame, id_col: str = "point_id", vec: str = "vec") -> DataFrame:
     """The nearest pair (id_a < id_b, distance); ties to the smallest id_b, then id_a.
 

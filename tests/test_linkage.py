@@ -117,3 +117,14 @@ def test_segments_count(spark):
         kept = merges.where(F.col("step") <= len(rows) - k)
         seg = L.clusters_from_edges(df, kept)
         assert seg.select("cluster").distinct().count() == k
+
+
+def test_pairs_within_salts_crowded_cells(spark):
+    # A crowded cell: 60 points packed near one spot plus a sparse remainder.
+    rng = random.Random(9)
+    rows = [(i, [rng.uniform(0, 0.3), rng.uniform(0, 0.3)]) for i in range(60)]
+    rows += [(100 + i, [rng.uniform(0, 10), rng.uniform(0, 10)]) for i in range(40)]
+    df = points_frame(spark, rows)
+    got = sorted((x.id_a, x.id_b) for x in L.pairs_within(df, 0.5, hot_cell_rows=7).collect())
+    want = sorted((a, b) for a, b, d in brute_pairs(rows) if d <= 0.5)
+    assert got == want
