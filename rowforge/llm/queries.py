@@ -11,12 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm import bpe, line_dedup, packing, sharding, url_rules
+from rowforge.llm import bpe, language_id, line_dedup, packing, quality, sharding, url_rules
 from rowforge.sources.tables import read_table
 
 # The files of public vocabularies, in the folder that TOKENIZER_DIR names.
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 SHARD_BYTES = 64 * 1024 * 1024
 
@@ -48,6 +49,28 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit(docs.where(~held_out), tokenizer_file(PIECE_VOCABULARY))
+    found = language_id.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, good): good are documents of quality 1, but toxic ones are no example of either kind."""
+    good = F.when(F.col("quality") == 0, False).when((F.col("quality") == 1) & (F.col("toxic") == 0), True)
+    return read_table(spark, data_dir, "labels").select("doc_id", good.alias("good"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = quality.judge_quality(docs, trusted_labels(spark, data_dir))
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "quality_score")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY))
