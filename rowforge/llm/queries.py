@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm import bpe, language_id, line_dedup, packing, quality, sharding, url_rules
+from rowforge.llm import bpe, language_id, line_dedup, ngram_join, packing, quality, sharding, url_rules
 from rowforge.sources.tables import read_table
 
 # The files of public vocabularies, in the folder that TOKENIZER_DIR names.
@@ -40,6 +40,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class, links and component of every document among texts that share most five-word runs."""
+    return ngram_join.link_near_copies(read_table(spark, data_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
