@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm import bpe, language_id, line_dedup, ngram_join, packing, quality, sharding, url_rules
+from rowforge.llm import bpe, embedding_join, language_id, line_dedup, ngram_join, packing, quality, sharding, url_rules
 from rowforge.sources.tables import read_table
 
 # The files of public vocabularies, in the folder that TOKENIZER_DIR names.
@@ -97,3 +97,9 @@ def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFr
     return line_dedup.drop_shared_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", sha256("text").alias("kept_sha256")
     )
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and component of every embedding among those of nearly its direction."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embedding_join.link_near_vectors(vectors).select("vec_id", "n_links", "component_id", "kept")
