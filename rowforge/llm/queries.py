@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm import bpe, embedding_join, language_id, line_dedup, ngram_join, packing, quality, sharding, url_rules
+from rowforge.llm import bpe, embedding_join, html_text, language_id, line_dedup, ngram_join, packing, quality, sharding, url_rules
 from rowforge.sources.tables import read_table
 
 # The files of public vocabularies, in the folder that TOKENIZER_DIR names.
@@ -32,6 +32,13 @@ def sha256(column: str) -> Column:
     return F.sha2(F.col(column).cast("binary"), 256)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = html_text.extract_text(pages, html_text.train())
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 64 MB shard of every document."""
     docs = read_table(spark, data_dir, "documents")
