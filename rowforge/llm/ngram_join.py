@@ -118,7 +118,7 @@ def _values(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """(id, class, values, bands) of rows (id, text); class is null for a text without words."""
+    """(id, class, values, bands) of rows (id, text); the last two are null for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Memo(word_hash)
@@ -128,8 +128,10 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                 classes, values, bands = [], [], []
                 for text in part.column(1).to_pylist():
                     found = shingles(text or "", hashes, words)
-                    if not len(found):
-                        classes.append(None), values.append(None), bands.append(None)
+                    if not len(found):  # no bands: such a text has copies, but no near copies
+                        classes.append(xxhash.xxh3_64_intdigest(text or "", 1) >> 1)
+                        values.append(None)
+                        bands.append(None)
                         continue
                     least = minhash(found)
                     classes.append(xxhash.xxh3_64_intdigest(found.tobytes()) >> 1)
@@ -245,8 +247,8 @@ def link_near_copies(
     Two texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of
     ``threshold`` or more; case and punctuation don't count. ``class_id`` is the smallest id
     with the same set, ``n_links`` counts all other rows linked directly, and
-    ``component_id`` is the smallest id reachable by links. A text without a word, null
-    included, links with nothing. Repeated rows are copies of each other.
+    ``component_id`` is the smallest id reachable by links. Texts without a word are linked if
+    they are equal; a null text is empty. Repeated rows are copies of each other.
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text")
@@ -254,8 +256,7 @@ def link_near_copies(
     needed = least_matches(threshold, tolerance)
     signed = stored(_signatures(texts, words), "ngram_signatures")
     classes = stored(
-        signed.where("class is not null")
-        .groupBy("class")
+        signed.groupBy("class")
         .agg(
             F.min("id").alias("class_id"),
             F.count(F.lit(1)).alias("copies"),
@@ -287,12 +288,7 @@ def link_near_copies(
         F.pmod("copies", F.lit(1)).alias("zero"),
     )
     return (
-        signed.select("id", "class", F.pmod(F.coalesce("class", F.lit(0)), F.lit(1)).alias("zero"))
-        .join(named, ["class", "zero"], "left")
-        .select(
-            F.col("id").alias(id_column),
-            F.coalesce("class_id", "id").alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-            F.coalesce("component_id", "id").alias("component_id"),
-        )
+        signed.select("id", "class", F.pmod("class", F.lit(1)).alias("zero"))
+        .join(named, ["class", "zero"])
+        .select(F.col("id").alias(id_column), "class_id", F.col("n_links").cast("long"), "component_id")
     )
