@@ -51,8 +51,8 @@ class ForcedCutEncoder:
         last = models.BPE(vocab, merges, end_of_word_suffix=WORD_END)
         self.inner = Memo(lambda fragment: " ".join(str(t.id) for t in inner.tokenize(fragment)))
         self.last = Memo(lambda fragment: " ".join(str(t.id) for t in last.tokenize(fragment)))
-        self.chunks = Memo(self._encode_chunk)
-        self.decoded = Memo(lambda ids: " ".join(self.token_of[n] for n in ids.split(" ")))
+        self.chunks = Memo(self._encode_chunk, 300_000)
+        self.decoded = Memo(lambda ids: " ".join(self.token_of[n] for n in ids.split(" ")), 300_000)
 
     def fragments(self, word: str) -> list[str]:
         """The word in byte symbols, cut between all bytes that no token joins."""

@@ -3,6 +3,7 @@ memo tables for words, and whole groups out of a stream of Arrow batches."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ def with_results(df: DataFrame, row: str, results: dict[str, Column]) -> DataFra
 class Memo(dict):
     """A dict that computes missing values, and starts anew at ``most`` entries to bound its memory."""
 
-    def __init__(self, compute: Callable, most: int = 300_000):
+    def __init__(self, compute: Callable, most: int = 200_000):
         super().__init__()
         self.compute = compute
         self.most = most
@@ -45,6 +46,12 @@ class Memo(dict):
         return value
 
 
+def release_memory() -> None:
+    """Give back what Arrow holds in reserve: a worker lives on for tasks of other kinds."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """Tables of complete groups from batches sorted by their first ``keys`` integer columns.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from rowforge.llm.common import with_results
+from rowforge.llm.common import release_memory, with_results
 
 UNDETERMINED = "und"
 WORD_START = "▁"
@@ -201,7 +201,7 @@ def fit(
 class Scorer:
     """Log probabilities of texts, with a bounded table of the white-space-free runs seen so far."""
 
-    def __init__(self, model: LanguageModel, most: int = 400_000):
+    def __init__(self, model: LanguageModel, most: int = 200_000):
         self.model = model
         self.pieces = vocabulary(model.vocabulary_file)
         self.most = most
@@ -213,8 +213,8 @@ class Scorer:
 
     def _learn(self, runs: Iterable[str]) -> None:
         new = [r for r in runs if r not in self.place]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
+        for at in range(0, len(new), 4000):
+            part = new[at : at + 4000]
             words = [word_parts(run) for run in part]
             distinct = list({w for found in words for w in found})
             number = {w: n for n, w in enumerate(distinct)}
@@ -265,6 +265,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(names, pa.string()), pa.array(score)], ["row", "lang_pred", "score"]
                 )
+        release_memory()
 
     text_place = docs.columns.index(text_column)
     rows = docs.select(F.struct("*").alias("row"))

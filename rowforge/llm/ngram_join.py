@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowforge.llm.common import Memo, group_starts, stored, whole_groups
+from rowforge.llm.common import Memo, group_starts, release_memory, stored, whole_groups
 from rowforge.llm.links import in_block_pairs, roots, sum_links
 from rowforge.operators.graph import connected_components
 
@@ -142,6 +142,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                     [part.column(0), pa.array(classes, pa.int64()), pa.array(values, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                     ["id", "class", "values", "bands"],
                 )
+        release_memory()
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(sign, f"id {kind}, class long, values binary, bands array<long>")

@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowforge.llm.common import release_memory
+
 END_OF_TEXT = "<|endoftext|>"
 # The split pattern of byte-level BPE with 50,257 ids.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -204,6 +206,7 @@ def pack_documents(
         rows.extend(packer.finish())
         if rows:
             yield out()
+        release_memory()
 
     schema = (
         f"`{id_column}` {id_type}, start long, length long, ids binary, doc_tokens long, "

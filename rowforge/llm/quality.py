@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from rowforge.llm.common import Memo, stored, with_results
+from rowforge.llm.common import Memo, release_memory, stored, with_results
 
 BUCKETS = 1 << 15  # of unigrams, and as many of bigrams
 TOKENS = re.compile(r"\w+|[^\w\s]+")
@@ -89,6 +89,7 @@ def _features(rows: DataFrame) -> DataFrame:
                     [part.column(0), part.column(1), *columns, pa.array(tokens, pa.binary())],
                     ["row", "role", *COUNTS, "tokens"],
                 )
+        release_memory()
 
     schema = StructType(
         [rows.schema["row"], rows.schema["role"], *(StructField(n, LongType()) for n in COUNTS), StructField("tokens", BinaryType())]
