@@ -13,15 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole number: optional sign and digits, after trimming surrounding blanks.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # Plain decimal: optional sign, digits, optional point followed by optional digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # A general number as found in exports: also allows a leading point and an exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Month-first invoice time: M/d/yyyy H:mm with one- or two-digit month, day and hour.
-MONTH_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+MONTH_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 # Colour text: optional sign and 1 to 16 hexadecimal digits.
-HEX_PATTERN = r"^[+-]?[0-9A-Fa-f]{1,16}$"
+HEX_PATTERN = r"^[+-]?[0-9A-Fa-f]{1,16}\z"
 
 # Money is summed exactly as a decimal with this many places before rounding.
 MONEY_SCALE = 6
@@ -81,8 +81,18 @@ def days_before(ts: Column | str, as_of: str | _dt.date) -> Column:
 
 
 def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
-    """Quantity text times unit-price text as double; null when either side is unreadable."""
-    return (whole_number(quantity).cast("decimal(20,0)") * plain_decimal(unit_price)).cast("double")
+    """Quantity text times unit-price text as double; null when either side is not a plain decimal.
+
+    The product is exact where both sides fit the decimal types, and that of two doubles
+    for numbers with more digits.
+    """
+    sides = []
+    for text, kind in ((F.trim(_col(quantity)), "decimal(19,6)"), (F.trim(_col(unit_price)), "decimal(18,10)")):
+        double = F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double"))
+        sides.append((double, text.try_cast(kind)))
+    (a, exact_a), (b, exact_b) = sides
+    fits = (exact_a.cast("double") == a) & (exact_b.cast("double") == b)
+    return F.when(fits, F.try_multiply(exact_a, exact_b).cast("double")).otherwise(a * b)
 
 
 def round_money(c: Column | str, places: int = 2) -> Column:
@@ -116,7 +126,7 @@ def hex_to_long_sql(arg: str) -> str:
     limit = f"(CASE WHEN {negative} THEN 9223372036854775808 ELSE 9223372036854775807 END)"
     value = f"(CASE WHEN {negative} THEN -{magnitude} ELSE {magnitude} END)"
     return (
-        f"CASE WHEN {t} RLIKE '{HEX_PATTERN}' AND {magnitude} <= {limit} "
+        f"CASE WHEN {t} RLIKE r'{HEX_PATTERN}' AND {magnitude} <= {limit} "
         f"THEN cast({value} as string) ELSE '-1' END"
     )
 

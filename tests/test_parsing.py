@@ -1,3 +1,4 @@
+import pytest
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def test_whole_number_and_line_total(spark):
     got = df.select(whole_number("q").alias("n"), line_total("q", "p").alias("t")).collect()
     assert [r.n for r in got] == [3, 6, None, None, None, None, -2, 4, 4, 4, 4, None, 2, 7, None]
     assert [r.t for r in got] == [7.65, 8.58, None, None, None, None, 10.0, None, None, None,
-                                  None, None, None, 14.0, None]
+                                  None, None, None, 14.0, 1e20]
 
 
 def test_month_first_timestamp(spark):
@@ -82,3 +83,16 @@ def test_cleaning_operators(spark):
     wide = cast_all_double(df.select("id", "x"), keep=["id"])
     assert wide.columns == ["id", "x_final"]
     assert sorted(r.x_final for r in wide.collect() if r.x_final is not None) == [7.0, 12.5]
+
+
+def test_line_totals_of_unusual_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from rowforge.functions.parsing import hex_to_long_text, line_total
+
+    rows = [("1.5", "2.00", 3.0), ("1000000", "0.0000004", 0.4), ("9" * 30, "9" * 30, 1e60), ("5\n", "1", None),
+            ("17", "2.55", 43.35), (None, "1", None), ("2", "1,25", None)]
+    found = spark.createDataFrame(rows, "q string, p string, want double").select("want", line_total("q", "p").alias("got"))
+    for want, got in found.collect():
+        assert got == pytest.approx(want) if want is not None else got is None
+    assert spark.createDataFrame([("FF\n",)], "c string").select(hex_to_long_text("c")).first()[0] == "-1"

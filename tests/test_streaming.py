@@ -123,3 +123,18 @@ def test_incident_stream_scoring_equals_batch(spark, sf001):
     want = sorted(tuple(r) for r in batch.collect())
     assert sorted(tuple(r) for r in streamed.collect()) == want
     assert again.count() == len(want)
+
+
+def test_streams_read_a_table_folder(spark, landing):
+    table = os.path.join(landing, "landing", "retail_lines.parquet")
+    os.mkdir(table)
+    for n, rows in enumerate((FILE_A, FILE_B, FILE_C)):
+        land(spark, landing, f"retail_lines.parquet/part-{n}.parquet", rows)
+    found = S.rfm_stream(spark, f"{landing}/landing", out_dir=f"{landing}/out").collect()
+    assert found
+    assert sorted(tuple(r) for r in found) == batch_rfm(spark, FILE_A + FILE_B + FILE_C)
+
+
+def test_stream_without_files_is_an_error(spark, landing):
+    with pytest.raises(FileNotFoundError):
+        S.rfm_stream(spark, f"{landing}/landing", out_dir=f"{landing}/out")
