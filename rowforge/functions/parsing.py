@@ -23,9 +23,11 @@ MONTH_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9
 # Colour text: optional sign and 1 to 16 hexadecimal digits.
 HEX_PATTERN = r"^[+-]?[0-9A-Fa-f]{1,16}\z"
 
-# Money is summed exactly as a decimal with this many places before rounding.
-MONEY_SCALE = 6
-MONEY_TYPE = f"decimal(24,{MONEY_SCALE})"
+# Money is summed exactly as a decimal with this many places before rounding. A price of this
+# type times a quantity of QUANTITY_TYPE fills a decimal's 38 digits, so Spark cuts no places.
+MONEY_SCALE = 10
+MONEY_TYPE = f"decimal(21,{MONEY_SCALE})"
+QUANTITY_TYPE = "decimal(16,0)"
 
 
 def _col(c: Column | str) -> Column:

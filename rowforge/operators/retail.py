@@ -2,7 +2,9 @@
 
 A raw line is *usable* when no column is null, the trimmed quantity is a whole number,
 the trimmed unit price a plain decimal number and the invoice date month-first text
-('1/3/2022 7:28'). Every other line is kept aside with the first reason it failed.
+('1/3/2022 7:28'). Every other line is kept aside with the first reason it failed. So are
+quantities of more than 16 digits and prices of more than 11 before the point, whose
+product has no exact decimal.
 
 Money is summed as an exact decimal and rounded half away from zero only at the end,
 so a total never depends on how lines were split across partitions or batches.
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rowforge.functions.parsing import (
     MONEY_SCALE,
+    QUANTITY_TYPE,
     as_date_literal,
     month_first_timestamp,
     plain_decimal,
@@ -52,6 +55,17 @@ CLEAN_COLUMNS = [
 ]
 
 
+def _typed(raw: DataFrame) -> DataFrame:
+    quantity = whole_number("quantity")
+    return raw.withColumns(
+        {
+            "quantity_value": F.when(quantity.try_cast(QUANTITY_TYPE).isNotNull(), quantity),
+            "price_value": plain_decimal("unit_price"),
+            "invoice_ts": month_first_timestamp("invoice_date"),
+        }
+    )
+
+
 def validate_lines(raw: DataFrame) -> DataFrame:
     """Raw lines with their typed values and ``reason`` (null when the line is usable).
 
@@ -61,25 +75,18 @@ def validate_lines(raw: DataFrame) -> DataFrame:
     any_null = F.lit(False)
     for c in RAW_COLUMNS:
         any_null = any_null | F.col(c).isNull()
-    typed = raw.withColumns(
-        {
-            "quantity_value": whole_number("quantity"),
-            "price_value": plain_decimal("unit_price"),
-            "invoice_ts": month_first_timestamp("invoice_date"),
-        }
-    )
     reason = (
         F.when(any_null, F.lit("null_column"))
         .when(F.col("quantity_value").isNull(), F.lit("bad_quantity"))
         .when(F.col("price_value").isNull(), F.lit("bad_price"))
         .when(F.col("invoice_ts").isNull(), F.lit("bad_date"))
     )
-    return typed.withColumn("reason", reason)
+    return _typed(raw).withColumn("reason", reason)
 
 
 def exact_total() -> Column:
     """Exact decimal quantity x unit price of a validated line."""
-    return F.col("quantity_value").cast("decimal(20,0)") * F.col("price_value")
+    return F.col("quantity_value").cast(QUANTITY_TYPE) * F.col("price_value")
 
 
 def clean_lines(validated: DataFrame) -> DataFrame:
@@ -112,13 +119,7 @@ def usable_lines(raw: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for c in RAW_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    typed = raw.where(complete).withColumns(
-        {
-            "quantity_value": whole_number("quantity"),
-            "price_value": plain_decimal("unit_price"),
-            "invoice_ts": month_first_timestamp("invoice_date"),
-        }
-    )
+    typed = _typed(raw.where(complete))
     readable = (
         F.col("quantity_value").isNotNull() & F.col("price_value").isNotNull() & F.col("invoice_ts").isNotNull()
     )

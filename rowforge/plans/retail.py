@@ -28,41 +28,27 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
     """Validate every raw line once and write the clean typed table and the quarantine.
 
-    One scan and one write: validated lines are written once, partitioned by outcome,
-    so the clean table and the quarantine are the two partitions of one dataset.
-    Read, written and quarantined counts must reconcile, else the job fails.
+    Each table is written straight from a scan of the raw lines, in its final columns
+    (``clean`` and ``quarantine`` below ``out_dir``), so no staging copy is kept. Read,
+    written and quarantined counts must reconcile, else the job fails.
 
     Returns the paths and counts of what was written.
     """
     out = output_dir(spark, "retail_lines_ingest", out_dir)
     raw = _lines(spark, data_dir)
-    validated = R.validate_lines(raw).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    staged = validated.select(
-        *R.RAW_COLUMNS,
-        "quantity_value",
-        F.col("price_value"),
-        "invoice_ts",
-        "reason",
-        "outcome",
-    )
-    staged.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out}/validated")
-    written = spark.read.parquet(f"{out}/validated")
-    clean = R.clean_lines(written.where(F.col("outcome") == "clean"))
-    quarantine = R.quarantined_lines(written.where(F.col("outcome") == "quarantine"))
-    counts = written.groupBy("outcome").count().collect()
-    by = {r["outcome"]: r["count"] for r in counts}
-    read_count = raw.count()
-    if by.get("clean", 0) + by.get("quarantine", 0) != read_count:
-        raise RuntimeError(f"retail ingest does not reconcile: read {read_count}, wrote {by}")
+    validated = R.validate_lines(raw)
+    clean = write_table(R.clean_lines(validated), f"{out}/clean")
+    quarantine = write_table(R.quarantined_lines(validated), f"{out}/quarantine")
+    read, written, quarantined = raw.count(), clean.count(), quarantine.count()
+    if written + quarantined != read:
+        raise RuntimeError(f"retail ingest read {read} lines but wrote {written} clean and {quarantined} others")
     return {
         "path": out,
         "clean": clean,
         "quarantine": quarantine,
-        "read": read_count,
-        "written": by.get("clean", 0),
-        "quarantined": by.get("quarantine", 0),
+        "read": read,
+        "written": written,
+        "quarantined": quarantined,
     }
 
 

@@ -11,7 +11,7 @@ typed AS (
          CASE WHEN regexp_full_match(trim(quantity), '[+-]?[0-9]+')
               THEN TRY_CAST(trim(quantity) AS BIGINT) END AS q,
          CASE WHEN regexp_full_match(trim(unit_price), '[+-]?[0-9]+(\.[0-9]*)?')
-              THEN TRY_CAST(trim(unit_price) AS DECIMAL(24,6)) END AS p,
+              THEN TRY_CAST(trim(unit_price) AS DECIMAL(21,10)) END AS p,
          CASE WHEN regexp_full_match(invoice_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
               THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') END AS ts
   FROM retail_lines
@@ -36,7 +36,7 @@ RFM_TABLE_SQL = (
 SELECT customer_id,
        CAST(min(date_diff('day', CAST(ts AS DATE), DATE '2024-07-01')) AS INTEGER) AS recency,
        CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
-       CAST(round(sum(CAST(q AS DECIMAL(20,0)) * p), 2) AS DOUBLE) AS monetary
+       CAST(round(sum(CAST(q AS DECIMAL(16,0)) * p), 2) AS DOUBLE) AS monetary
 FROM usable GROUP BY customer_id
 """
 )
@@ -47,7 +47,7 @@ RETAIL_LINES_INGEST_SQL = (
     + r"""
 SELECT invoice_no, stock_code, description, q AS quantity, CAST(p AS DOUBLE) AS unit_price,
        ts AS invoice_ts, customer_id, country, starts_with(invoice_no, 'C') AS is_cancel,
-       CAST(CAST(q AS DECIMAL(20,0)) * p AS DOUBLE) AS line_total
+       CAST(CAST(q AS DECIMAL(16,0)) * p AS DOUBLE) AS line_total
 FROM usable
 """
 )
@@ -73,9 +73,9 @@ LINE_TOTALS_SQL = r"""
 SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price,
        customer_id, country,
        CAST(CAST(CASE WHEN regexp_full_match(trim(quantity), '[+-]?[0-9]+')
-                      THEN TRY_CAST(trim(quantity) AS BIGINT) END AS DECIMAL(20,0))
+                      THEN TRY_CAST(trim(quantity) AS BIGINT) END AS DECIMAL(16,0))
             * CASE WHEN regexp_full_match(trim(unit_price), '[+-]?[0-9]+(\.[0-9]*)?')
-                   THEN TRY_CAST(trim(unit_price) AS DECIMAL(24,6)) END AS DOUBLE) AS line_total
+                   THEN TRY_CAST(trim(unit_price) AS DECIMAL(21,10)) END AS DOUBLE) AS line_total
 FROM retail_lines
 """
 
@@ -97,7 +97,7 @@ INVOICE_SUMMARY_SQL = (
     + r"""
 SELECT invoice_no, min(customer_id) AS customer_id, min(country) AS country,
        min(ts) AS invoice_ts, CAST(count(*) AS BIGINT) AS lines,
-       CAST(round(sum(CAST(q AS DECIMAL(20,0)) * p), 2) AS DOUBLE) AS total,
+       CAST(round(sum(CAST(q AS DECIMAL(16,0)) * p), 2) AS DOUBLE) AS total,
        starts_with(invoice_no, 'C') AS is_cancel
 FROM usable GROUP BY invoice_no
 """
@@ -110,9 +110,9 @@ RETAIL_DAILY_REVENUE_SQL = (
 SELECT CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
-       CAST(round(sum(CAST(q AS DECIMAL(20,0)) * p), 2) AS DOUBLE) AS revenue,
+       CAST(round(sum(CAST(q AS DECIMAL(16,0)) * p), 2) AS DOUBLE) AS revenue,
        CAST(round(coalesce(sum(CASE WHEN starts_with(invoice_no, 'C')
-                                    THEN CAST(q AS DECIMAL(20,0)) * p END), 0), 2) AS DOUBLE)
+                                    THEN CAST(q AS DECIMAL(16,0)) * p END), 0), 2) AS DOUBLE)
          AS cancel_revenue
 FROM usable GROUP BY 1
 """

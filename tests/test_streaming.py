@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rowforge.operators import retail as R
+from rowforge.plans import retail
 from rowforge.sources.tables import RAW_SCHEMAS
 from rowforge.streaming import incremental
 from rowforge.streaming import retail as S
@@ -138,3 +139,24 @@ def test_streams_read_a_table_folder(spark, landing):
 def test_stream_without_files_is_an_error(spark, landing):
     with pytest.raises(FileNotFoundError):
         S.rfm_stream(spark, f"{landing}/landing", out_dir=f"{landing}/out")
+
+
+def test_days_after_a_line_with_a_far_future_date(spark, landing):
+    future = [("900", "A1", "CUP", "1", "1/1/2099 8:00", "1.00", "c1", "UK")]
+    later = [("901", "A1", "CUP", "1000000", "1/5/2022 8:00", "0.0000004", "c1", "UK")]
+    land(spark, landing, "retail_lines_1.parquet", future)
+    land(spark, landing, "retail_lines_2.parquet", later)
+    got = S.retail_daily_revenue_stream(spark, f"{landing}/landing", out_dir=f"{landing}/future").collect()
+    assert sorted((str(r.day), r.lines, r.revenue) for r in got) == [("2022-01-05", 1, 0.4), ("2099-01-01", 1, 1.0)]
+
+
+def test_ingest_writes_final_tables(spark, landing):
+    land(spark, landing, "retail_lines.parquet", FILE_A)
+    batch = retail.ingest_lines(spark, f"{landing}/landing", f"{landing}/batch")
+    stream = S.ingest_stream(spark, f"{landing}/landing", f"{landing}/stream")
+    for out in ("batch", "stream"):
+        clean, rest = (spark.read.parquet(f"{landing}/{out}/{name}") for name in ("clean", "quarantine"))
+        assert clean.columns == R.CLEAN_COLUMNS and rest.columns == [*R.RAW_COLUMNS, "reason"]
+        assert dict(clean.dtypes)["quantity"] == "bigint" and dict(clean.dtypes)["line_total"] == "double"
+        assert (clean.count(), rest.count()) == (2, 2)
+    assert sorted(batch["clean"].collect()) == sorted(stream["clean"].collect())
