@@ -22,6 +22,15 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
+def keyed_parts(df: DataFrame, key: str, rows: int, rows_per_part: int = 50_000) -> DataFrame:
+    """``df``, which has ``rows`` rows, in partitions that depend only on its rows, sorted by ``key``.
+
+    Forests and trees draw their samples by partition and in row order. On partitions made
+    here they come out the same whatever the number of cores. There are at least 8 of them.
+    """
+    return df.repartition(max(8, -(-rows // rows_per_part)), key).sortWithinPartitions(key)
+
+
 # Largest dictionary (in rows) that is copied to every task instead of shuffled.
 BROADCAST_ROWS = 200_000
 

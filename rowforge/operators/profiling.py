@@ -15,13 +15,15 @@ def _present(c: str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def describe(df: DataFrame, cols: list[str]) -> DataFrame:
+def describe(df: DataFrame, cols: list[str], with_rows: bool = False) -> DataFrame:
     """count, mean, sample stddev, min and max of each numeric column, typed.
 
+    ``with_rows`` puts the number of all rows before the count of present values.
+
     Null and NaN are missing and ignored. Values compare as numbers, never as text.
     stddev is null below two present values.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
         v = _present(c)
         aggs += [
@@ -36,6 +38,7 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         *[
             F.struct(
                 F.lit(c).alias("column"),
+                *([F.col("rows")] if with_rows else []),
                 F.col(f"n{i}").cast("bigint").alias("count"),
                 F.col(f"m{i}").alias("mean"),
                 F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("stddev"),
@@ -77,7 +80,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     Rows with a missing value in any of ``cols`` are left out. The matrix comes from
     one pass that tree-aggregates the Gram matrix of the assembled vectors
     (``pyspark.ml.stat.Correlation``), so its cost is one scan plus (columns x columns)
-    numbers on the driver. r is null when either column is constant, diagonal included.
+    numbers on the driver. r is 1 on the diagonal, else null when either column is constant.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
@@ -91,7 +94,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         for j, b in enumerate(cols):
             r = float(matrix[i][j])
             defined = bool(spread[a]) and bool(spread[b]) and r == r
-            rows.append((a, b, (1.0 if i == j else r) if defined else None))
+            rows.append((a, b, 1.0 if i == j else r if defined else None))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 

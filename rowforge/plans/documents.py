@@ -1,5 +1,5 @@
-"""Document jobs: the typed (id, text, label) training table and a binary logistic
-model of document quality from hashed raw word counts.
+"""Document jobs: the typed (id, text, label) training table, a binary logistic model of
+document quality from hashed raw word counts, and tree models of a document's language.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowforge.operators.classification import fit_text_models, model_metrics, predict_text
+from rowforge.operators.cleaning import drop_missing
 from rowforge.operators.partitioning import spread
 from rowforge.operators.sampling import split_parts
 from rowforge.plans.common import output_dir
@@ -65,3 +67,20 @@ def document_quality_logistic(
         F.col("prediction").cast("int").alias("prediction"),
     )
     return write_table(scored, f"{out}/predictions")
+
+
+def document_language_classification(
+    spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Forest and tree predictions of the language of each test document (30%, drawn per doc_id).
+
+    Documents without text or language are left out. A test document whose language no
+    training document has counts as wrong in the written metrics.
+    """
+    out = output_dir(spark, "document_language_classification", out_dir)
+    docs = drop_missing(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text"), ["lang", "text"])
+    train, test = split_parts(spread(docs, "doc_id"), "doc_id", seed)
+    fit = fit_text_models(train, "doc_id", "text", "lang", out, seed)
+    result = write_table(predict_text(fit, test), f"{out}/predictions")
+    write_table(model_metrics(result, "lang"), f"{out}/metrics")
+    return result

@@ -8,15 +8,11 @@ Input table ``incident_reports``: rows identical in every column are copies; the
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.operators import text as T
-from rowforge.operators.evaluation import classification_metrics
-from rowforge.operators.features import fill_text, text_stages
+from rowforge.operators.classification import fit_text_models, model_metrics, predict_text
 from rowforge.operators.partitioning import join_dictionary, spread
 from rowforge.operators.ranking import frequency_index
 from rowforge.plans.common import output_dir
@@ -115,68 +111,19 @@ def category_index_keep_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_pipeline(num_features: int = 1000) -> tuple[list, str]:
-    return text_stages("descript", "descript", num_features)
-
-
 def fit_category_models(spark: SparkSession, data_dir: str, out: str, seed: int = SEED) -> dict:
-    """Fit the text features, a 20-tree forest and a tree on the training reports.
-
-    The features are fitted and materialised once, then both classifiers train on
-    the cached vectors. Each model is saved as one scoring pipeline (text features,
-    model and label decoding): ``forest_pipeline`` and ``tree_pipeline``.
-    """
-    ingested = fill_text(ingested_reports(_reports(spark, data_dir)), ["descript"])
-    train = ingested.where(F.col("split") == "train").cache()
-    test = ingested.where(F.col("split") == "test")
-    stages, vec = feature_pipeline()
-    indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
-    features = Pipeline(stages=stages + [indexer]).fit(train)
-    train_vec = spread(
-        features.transform(train).select("report_id", "label", F.col(vec).alias("features")), "report_id"
-    ).cache()
-    forest = RandomForestClassifier(numTrees=20, seed=seed, labelCol="label", featuresCol="features").fit(train_vec)
-    tree = DecisionTreeClassifier(impurity="gini", seed=seed, labelCol="label", featuresCol="features").fit(train_vec)
-    labels = features.stages[-1].labels
-    for name, model in (("forest", forest), ("tree", tree)):
-        PipelineModel(stages=[
-            *features.stages[:-1],
-            _with_features_col(model, vec),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
-        ]).save(f"{out}/{name}_pipeline")
-    train_vec.unpersist()
-    train.unpersist()
-    return {"features": features, "forest": forest, "tree": tree, "labels": labels, "test": test,
-            "vector": vec}
-
-
-def _with_features_col(model, features_col: str):
-    return model.copy().setFeaturesCol(features_col)
+    """Fit forest and tree on the training reports and save them below ``out``; adds the ``test`` reports."""
+    ingested = ingested_reports(_reports(spark, data_dir))
+    fit = fit_text_models(ingested.where(F.col("split") == "train"), "report_id", "descript", "category", out, seed)
+    return fit | {"test": ingested.where(F.col("split") == "test")}
 
 
 def incident_category_classification(
     spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None
 ) -> DataFrame:
-    """Forest and tree category predictions for every test report, with their accuracy."""
+    """Forest and tree category predictions for every test report, with their metrics."""
     out = output_dir(spark, "incident_category_classification", out_dir)
     fit = fit_category_models(spark, data_dir, out, seed)
-    vec = fit["features"].transform(fit["test"]).withColumnRenamed(fit["vector"], "features")
-
-    def decode(c: str, o: str) -> IndexToString:
-        return IndexToString(inputCol=c, outputCol=o, labels=fit["labels"])
-
-    scored = fit["forest"].transform(vec).withColumnRenamed("prediction", "p_forest").drop(
-        "rawPrediction", "probability"
-    )
-    scored = fit["tree"].transform(scored).withColumnRenamed("prediction", "p_tree")
-    scored = decode("p_tree", "prediction_tree").transform(decode("p_forest", "prediction_forest").transform(scored))
-    result = write_table(
-        scored.select("report_id", "category", "prediction_forest", "prediction_tree"), f"{out}/predictions"
-    )
-    metrics = [
-        classification_metrics(result, "category", f"prediction_{m}")
-        .select(F.lit(m).alias("model"), "accuracy", "test_error")
-        for m in ("forest", "tree")
-    ]
-    write_table(metrics[0].unionByName(metrics[1]), f"{out}/accuracy")
+    result = write_table(predict_text(fit, fit["test"]), f"{out}/predictions")
+    write_table(model_metrics(result, "category"), f"{out}/metrics")
     return result

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowforge.operators import evaluation as E
 from rowforge.operators.models import tree_leaf_expression, tree_leaves
 from rowforge.operators.ranking import frequency_index
-from rowforge.operators.partitioning import spread
+from rowforge.operators.partitioning import keyed_parts
 from rowforge.operators.sampling import split_parts
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -71,7 +71,7 @@ def fit_skill_tree(spark: SparkSession, data_dir: str, seed: int = SEED, max_dep
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     data = assembler.transform(indexer.transform(learners))
     train, test = split_parts(data, "learner_id", seed)
-    train = spread(train, "learner_id").cache()
+    train = keyed_parts(train, "learner_id", train.count()).cache()
     tree = DecisionTreeClassifier(
         labelCol="label", featuresCol="features", impurity="gini", maxDepth=max_depth,
         maxBins=32, minInfoGain=0.0, seed=seed,

@@ -19,6 +19,7 @@ from rowforge.functions.parsing import lenient_double, percent_value
 from rowforge.operators import profiling as P
 from rowforge.operators.cleaning import drop_missing
 from rowforge.operators.models import coefficients
+from rowforge.operators.regression import one_feature_elastic_net
 from rowforge.operators.ranking import frequency_index
 from rowforge.operators.partitioning import join_dictionary, spread
 from rowforge.operators.sampling import keyed_poisson_sample, keyed_split, split_parts
@@ -173,6 +174,12 @@ def loan_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         numeric.unpersist()
 
 
+def loan_elastic_net_one_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elastic net of the interest rate on each loan feature alone, to rank features and check larger fits."""
+    numeric = numeric_table(spark, data_dir)
+    return one_feature_elastic_net(numeric, LABEL, feature_columns(numeric))
+
+
 def _assembled(numeric: DataFrame) -> DataFrame:
     feats = feature_columns(numeric)
     return VectorAssembler(inputCols=feats, outputCol="features").transform(numeric).select(

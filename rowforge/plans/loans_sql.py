@@ -103,10 +103,34 @@ _FEATURES = [f"{c}_final" for c in _KEPT if c != "int_rate"]
 LOAN_CORRELATION_MATRIX_SQL = (
     "WITH " + NUMERIC_CTE + "\n"
     + "\nUNION ALL\n".join(
-        f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN "
-        + ("1.0" if a == b else f"regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b}))")
-        + " END AS r FROM numeric"
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+        + ("CAST(1 AS DOUBLE)" if a == b else f"CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN "
+           f"regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END")
+        + " AS r FROM numeric"
         for a in _FEATURES
         for b in _FEATURES
     )
 )
+
+LOAN_ELASTIC_NET_ONE_FEATURE_SQL = (
+    "WITH " + NUMERIC_CTE + ",\nmoments AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, avg({c}) AS mx, stddev_pop({c}) AS sx, avg(int_rate_final) AS my, "
+        f"stddev_pop(int_rate_final) AS sy, covar_pop({c}, int_rate_final) AS cxy FROM numeric"
+        for c in _FEATURES
+    )
+    + """
+),
+fits AS (
+  SELECT *, CASE WHEN sx > 0 AND sy > 0 THEN cxy / (sx * sy) ELSE 0 END AS r FROM moments
+),
+weights AS (
+  SELECT *, CASE WHEN sx > 0 AND sy > 0
+                 THEN sign(r) * greatest(abs(r) - 0.01 / sy, 0) / (1 + 0.01 / sy) ELSE 0 END AS w FROM fits
+),
+lines AS (SELECT *, CASE WHEN sx > 0 THEN w * sy / sx ELSE 0 END AS coefficient FROM weights)
+SELECT feature, coefficient, my - coefficient * mx AS intercept, sy * sqrt(1 - 2 * w * r + w * w) AS train_rmse,
+       CASE WHEN sy > 0 THEN 2 * w * r - w * w END AS train_r2
+FROM lines
+"""
+)

@@ -1,5 +1,5 @@
-"""Insurance-charge preparation: lenient typing, mean imputation of age, BMI and
-charges, age bands, and typed profiles before and after.
+"""Insurance-charge jobs: lenient typing, mean imputation of age, BMI and charges, age
+bands, typed profiles before and after, and a regression of the charges.
 
 Input table ``medical_charges``: age, bmi and charges arrive as text with junk.
 """
@@ -11,7 +11,12 @@ from pyspark.ml.feature import Bucketizer, Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowforge.functions.parsing import lenient_double
 from rowforge.operators.cleaning import cast_lenient
+from rowforge.operators.evaluation import regression_metrics
+from rowforge.operators.models import coefficients
+from rowforge.operators.regression import fit_mixed_regression
+from rowforge.operators.sampling import split_parts
 from rowforge.operators import profiling as P
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
@@ -53,3 +58,35 @@ def medical_age_bands(spark: SparkSession, data_dir: str, out_dir: str | None =
     banded = write_table(impute_and_band(typed), f"{out}/charges")
     write_table(P.describe(banded, MEASURES + ["children", "age_band"]), f"{out}/profile_imputed")
     return banded
+
+
+def medical_charges_regression(
+    spark: SparkSession,
+    data_dir: str,
+    label: str = "charges",
+    numeric: tuple[str, ...] = ("age", "bmi", "children"),
+    categories: tuple[str, ...] = ("sex", "smoker", "region"),
+    seed: int = 42,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Held-out predictions (30% of members) of a least-squares fit of ``label``.
+
+    Members without the label are left out. The model, its coefficients and the RMSE and R
+    squared of training and test members are written too.
+    """
+    out = output_dir(spark, "medical_charges_regression", out_dir)
+    numbers = {c: lenient_double(F.col(c).cast("string")) for c in (label, *numeric)}
+    members = read_table(spark, data_dir, "medical_charges").withColumns(numbers).where(F.col(label).isNotNull())
+    train, test = split_parts(members, "member_id", seed)
+    model = fit_mixed_regression(train, label, list(numeric), list(categories))
+    model.save(f"{out}/model")
+    write_table(coefficients(spark, model.stages[-1], [*numeric, *categories]), f"{out}/coefficients")
+    scored = {
+        part: write_table(
+            model.transform(rows).select("member_id", F.col(label).alias("label"), "prediction"), f"{out}/{part}"
+        )
+        for part, rows in (("train", train), ("test", test))
+    }
+    fits = [regression_metrics(rows).select(F.lit(part).alias("part"), "*") for part, rows in scored.items()]
+    write_table(fits[0].unionByName(fits[1]), f"{out}/metrics")
+    return scored["test"]

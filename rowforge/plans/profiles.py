@@ -10,7 +10,7 @@ Input table ``profiles``: one row per labelled profile. A record is malformed wh
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +19,20 @@ from rowforge.functions.parsing import hex_to_long_text
 from rowforge.functions.registry import register_functions
 from rowforge.operators import evaluation as E
 from rowforge.operators import text as T
+from rowforge.operators.classification import tree_classifier
 from rowforge.operators.cleaning import drop_missing, drop_sentinels, keep_values
 from rowforge.operators.features import fill_text, text_stages
-from rowforge.operators.partitioning import spread
+from rowforge.operators.partitioning import keyed_parts, spread
 from rowforge.operators.sampling import split_parts
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
+from rowforge.sources.csv import read_csv
 
 CLASSES = ["male", "female"]
 TEXT_FIELDS = ["text", "description", "name"]
 REQUIRED = ["description", "link_color", "name", "sidebar_color", "text"]
 SENTINELS = ["0", "-1"]
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 SEED = 42
 
 
@@ -63,6 +65,27 @@ def profiles_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(well_formed(raw), f"{out}/profiles")
 
 
+CSV_COLUMNS = ["unit_id", "gender", "gender_confidence", "description", "fav_number", "link_color", "name",
+               "sidebar_color", "text"]
+CSV_SCHEMA = ", ".join(f"{c} {'bigint' if c in ('unit_id', 'fav_number') else 'string'}" for c in CSV_COLUMNS)
+
+
+def ingest_profiles_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Typed profile table from CSV files with a header row and the columns ``CSV_COLUMNS``.
+
+    Quoted values may hold commas, line breaks and outer blanks, which are kept; empty text
+    becomes null. Malformed records are dropped and counted. A file with quoted line breaks
+    cannot be split, so each file is one task's work: deliver many files, not one large one.
+    """
+    out = output_dir(spark, "profiles_csv_ingest", out_dir)
+    raw = read_csv(spark, path, schema=CSV_SCHEMA, keep_whitespace=True, multi_line=True)
+    text = [name for name, kind in raw.dtypes if kind == "string"]
+    raw = raw.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in text})
+    counts = raw.agg(F.count(F.lit(1)).alias("read"), F.count_if(malformed()).alias("malformed"))
+    write_table(counts, f"{out}/counts")
+    return write_table(well_formed(raw), f"{out}/profiles")
+
+
 def decode_colours(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {"link_color_long": hex_to_long_text("link_color"), "sidebar_color_long": hex_to_long_text("sidebar_color")}
@@ -199,21 +222,26 @@ def fit_gender_models(spark: SparkSession, data_dir: str, out: str, seed: int =
     stages, _ = gender_feature_stages()
     indexer = StringIndexer(inputCol="gender", outputCol="label", handleInvalid="keep")
     features = Pipeline(stages=stages + [indexer]).fit(train)
-    train_vec = spread(
-        features.transform(train).select("unit_id", "gender", "label", "features"), "unit_id"
+    train_vec = keyed_parts(
+        features.transform(train).select("unit_id", "gender", "label", "features"), "unit_id", train.count()
     ).cache()
-    forest = RandomForestClassifier(numTrees=20, seed=seed, labelCol="label").fit(train_vec)
-    tree = DecisionTreeClassifier(impurity="gini", maxBins=32, seed=seed, labelCol="label").fit(train_vec)
+    forest = tree_classifier("forest", seed).fit(train_vec)
+    tree = tree_classifier("tree", seed).fit(train_vec)
     labels = features.stages[-1].labels
     for name, model in (("forest", forest), ("tree", tree)):
-        decode = IndexToString(inputCol="prediction", outputCol="predicted_gender", labels=labels)
-        PipelineModel(stages=[*features.stages[:-1], model, decode]).save(f"{out}/{name}_pipeline")
-    train_vec.count()
+        _save_pipeline(features, model, f"{out}/{name}_pipeline")
     train.unpersist()
     return {"features": features, "forest": forest, "tree": tree, "labels": labels, "train": train,
             "test": test, "train_vec": train_vec}
 
 
+def _save_pipeline(features: PipelineModel, model, path: str) -> None:
+    """Save text features, model and label decoding as one scoring pipeline."""
+    *stages, indexer = features.stages
+    decode = IndexToString(inputCol="prediction", outputCol="predicted_gender", labels=indexer.labels)
+    PipelineModel(stages=[*stages, model, decode]).save(path)
+
+
 def _score(fit: dict, df: DataFrame) -> DataFrame:
     vec = fit["features"].transform(df)
     f = fit["forest"].transform(vec).withColumnRenamed("prediction", "p_forest").drop("rawPrediction", "probability")
@@ -278,6 +306,42 @@ def profile_overfit_report(
     return result
 
 
+# Depth limit and minimum gain of the gender models, by settings and model.
+TREE_SETTINGS = {
+    "default": {"forest": (5, 0.0), "tree": (5, 0.0)},
+    "tuned": {"forest": (16, 0.0001), "tree": (16, 0.0015)},
+}
+
+
+def profile_tree_settings_comparison(
+    spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Depth reached, training and test accuracy of the gender models under each of ``TREE_SETTINGS``.
+
+    A training accuracy far above the test accuracy shows settings that over-fit. The tuned
+    models are saved beside the default ones.
+    """
+    out = output_dir(spark, "profile_tree_settings_comparison", out_dir)
+    fit = fit_gender_models(spark, data_dir, out, seed)
+    test_vec = fit["features"].transform(fit["test"]).select("label", "features").cache()
+    rows = []
+    for settings, models in TREE_SETTINGS.items():
+        for name, (max_depth, min_gain) in models.items():
+            model = fit[name]
+            if settings != "default":
+                model = tree_classifier(name, seed, max_depth, min_gain).fit(fit["train_vec"])
+                _save_pipeline(fit["features"], model, f"{out}/{settings}_{name}_pipeline")
+            depth = max(tree.depth for tree in (model.trees if name == "forest" else [model]))
+            hit = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+            shares = [model.transform(part).agg(hit).first()[0] for part in (fit["train_vec"], test_vec)]
+            rows.append((name, settings, max_depth, min_gain, depth, *shares))
+    fit["train_vec"].unpersist()
+    test_vec.unpersist()
+    columns = ("model string, settings string, max_depth int, min_info_gain double, depth int, "
+               "train_accuracy double, test_accuracy double")
+    return write_table(spark.createDataFrame(rows, columns), f"{out}/comparison")
+
+
 def profile_gender_holdout(
     spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None
 ) -> DataFrame:
@@ -291,7 +355,9 @@ def profile_gender_holdout(
     stages, vec = text_stages("text", "text")
     indexer = StringIndexer(inputCol="gender", outputCol="label", handleInvalid="keep")
     features = Pipeline(stages=stages + [indexer]).fit(train)
-    train_vec = spread(features.transform(train).select("label", F.col(vec).alias("features"))).cache()
+    train_vec = keyed_parts(
+        features.transform(train).select("unit_id", "label", F.col(vec).alias("features")), "unit_id", train.count()
+    ).cache()
     forest = RandomForestClassifier(numTrees=20, seed=seed, labelCol="label").fit(train_vec)
     train.unpersist()
     labels = features.stages[-1].labels

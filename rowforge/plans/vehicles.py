@@ -64,6 +64,17 @@ def vehicle_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     return P.target_correlations(imputed_vehicles(_typed(spark, data_dir)), "mpg", NUMERIC)
 
 
+def vehicle_numeric_pipeline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and statistics of each numeric column after casting, dropping and imputing."""
+    typed = _typed(spark, data_dir)
+    steps = [("cast", typed), ("drop", complete_rows(typed)), ("impute", imputed_vehicles(typed))]
+    profiles = [
+        P.describe(rows, NUMERIC, with_rows=True).select(F.lit(i).alias("step_order"), F.lit(step).alias("step"), "*")
+        for i, (step, rows) in enumerate(steps, start=1)
+    ]
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
 def fit_feature_transform(typed: DataFrame) -> PipelineModel:
     """Learn means (mpg, horsepower) and per-feature maxima from all rows."""
     pipeline = unit_vector_pipeline(FEATURES, IMPUTED, output="features")

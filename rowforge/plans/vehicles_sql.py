@@ -71,3 +71,19 @@ SELECT CAST(count(*) AS BIGINT) AS rows, sqrt(avg((label - prediction)^2)) AS rm
             THEN 1 - sum((label - prediction)^2) / (var_pop(label) * count(*)) END AS r2
 FROM p
 """
+
+VEHICLE_NUMERIC_PIPELINE_PROFILE_SQL = "WITH " + IMPUTED_CTE + """,
+complete AS (
+  SELECT * FROM typed
+  WHERE vehicle_id IS NOT NULL AND mpg IS NOT NULL AND cylinders IS NOT NULL
+    AND displacement IS NOT NULL AND horsepower IS NOT NULL AND weight IS NOT NULL
+    AND acceleration IS NOT NULL AND model_year IS NOT NULL AND car_name IS NOT NULL
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT {order} AS step_order, '{step}' AS step, '{c}' AS column, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count({c}) AS BIGINT) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev, "
+    f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM {view}"
+    for order, step, view in ((1, "cast", "typed"), (2, "drop", "complete"), (3, "impute", "imputed"))
+    for c in _NUMERIC
+)

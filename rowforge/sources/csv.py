@@ -19,6 +19,7 @@ def read_csv(
     infer_schema: bool = False,
     drop_malformed: bool = False,
     keep_whitespace: bool = False,
+    multi_line: bool = False,
     escape: str = '"',
 ) -> DataFrame:
     """Read CSV with a header row.
@@ -27,9 +28,10 @@ def read_csv(
     the columns a query needs, so whether a record is malformed could otherwise depend
     on the later projection (a bare count parses nothing); such reads therefore always
     parse whole records, so the same records are dropped whatever is selected. ``keep_whitespace`` keeps blanks
-    around values (' 36 months'). A doubled quote inside a quoted value is unescaped.
+    around values (' 36 months'). ``multi_line`` accepts line breaks inside quoted values, at the
+    price that a file is read by one task. A doubled quote inside a quoted value is unescaped.
     """
-    reader = spark.read.option("header", True).option("escape", escape)
+    reader = spark.read.option("header", True).option("escape", escape).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_schema:

@@ -33,3 +33,21 @@ def test_drop_malformed_independent_of_projection(spark):
     df = read_csv(spark, path, schema="id int, score double, label string", drop_malformed=True)
     assert df.count() == len(df.collect()) == len(df.select("id").collect())
     assert sorted(r.id for r in df.collect()) == [1, 4]
+
+
+def test_profiles_with_quoted_line_breaks(spark, tmp_path):
+    from rowforge.plans.profiles import CSV_COLUMNS, ingest_profiles_csv
+
+    # Made-up profiles: a two-line text with quotes and blanks, an empty one, a shifted record.
+    (tmp_path / "part.csv").write_text(
+        ",".join(CSV_COLUMNS) + "\n"
+        + '1,male, 0.5 ,"a, b",3,FF," Ann ",,"  first\nsecond ""line"" "\n'
+        + '2,,,,,,,,""\n'
+        + '3,link,http://x,,,,,,text\n'
+    )
+    got = ingest_profiles_csv(spark, str(tmp_path), str(tmp_path / "out")).orderBy("unit_id")
+    assert [tuple(r) for r in got.collect()] == [
+        (1, "male", 0.5, "a, b", 3, "FF", " Ann ", None, '  first\nsecond "line" '),
+        (2, None, None, None, None, None, None, None, None),
+    ]
+    assert tuple(spark.read.parquet(str(tmp_path / "out/counts")).first()) == (3, 1)
