@@ -104,7 +104,7 @@ LOAN_CORRELATION_MATRIX_SQL = (
     "WITH " + NUMERIC_CTE + "\n"
     + "\nUNION ALL\n".join(
         f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
-        + ("CAST(1 AS DOUBLE)" if a == b else f"CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN "
+        + ("max(CAST(1 AS DOUBLE))" if a == b else f"CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN "
            f"regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END")
         + " AS r FROM numeric"
         for a in _FEATURES
