@@ -62,23 +62,31 @@ def poisson_thresholds(rate: float, max_copies: int) -> list[float]:
     return out
 
 
+def most_copies(rate: float) -> int:
+    """The number of copies, 6 at least, that a 32-bit draw practically never exceeds at this rate."""
+    copies, p = 0, math.exp(-rate)
+    while copies < max(6, rate) or p > 2.0**-32:
+        copies += 1
+        p *= rate / copies
+    return copies
+
+
 def keyed_poisson_sample(
     df: DataFrame,
     key: str,
     fraction: float,
     seed: int = 42,
     cap: int | None = None,
-    max_copies: int = 6,
     copy_col: str = "copy",
 ) -> DataFrame:
     """Sample with replacement: each row appears Poisson(``fraction``) times.
 
-    The count is the inverse Poisson CDF of the key's uniform draw (at most
-    ``max_copies``; P(K > 6) is below 1e-14 at a 3% rate). Copies are numbered 1..k.
+    The count is the inverse Poisson CDF of the key's uniform draw. Copies are numbered 1..k.
     With ``cap``, the ``cap`` copies with the smallest draws are kept: a deterministic
     top-k, computed per partition before one small final merge.
     """
     u = keyed_uniform(key, seed, "sample")
+    max_copies = most_copies(fraction)
     copies = F.lit(max_copies)
     for k, threshold in reversed(list(enumerate(poisson_thresholds(fraction, max_copies)))):
         copies = F.when(u < F.lit(threshold), F.lit(k)).otherwise(copies)

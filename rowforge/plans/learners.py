@@ -123,8 +123,16 @@ def tree_rules(fit: dict) -> DataFrame:
     )
 
 
-def skill_tree_rules(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The fitted skill tree as one rule per leaf with the training rows it holds."""
+def skill_tree_rules(
+    spark: SparkSession, data_dir: str, seed: int = SEED, fitted_dir: str | None = None
+) -> DataFrame:
+    """The fitted skill tree as one rule per leaf with the training rows it holds.
+
+    With ``fitted_dir``, the ``out_dir`` of an earlier ``skill_level_classification``, they
+    are the rules of its tree; otherwise the tree is fitted first.
+    """
+    if fitted_dir:
+        return spark.read.parquet(f"{fitted_dir}/tree_rules")
     fit = fit_skill_tree(spark, data_dir, seed)
     rules = tree_rules(fit).cache()
     rules.count()

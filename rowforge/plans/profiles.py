@@ -23,7 +23,7 @@ from rowforge.operators.classification import tree_classifier
 from rowforge.operators.cleaning import drop_missing, drop_sentinels, keep_values
 from rowforge.operators.features import fill_text, text_stages
 from rowforge.operators.partitioning import keyed_parts, spread
-from rowforge.operators.sampling import split_parts
+from rowforge.operators.sampling import keyed_split, split_parts
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
 from rowforge.sources.csv import read_csv
@@ -277,33 +277,41 @@ def profile_gender_classification(
     return result
 
 
-def profile_model_comparison(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Accuracy, error, weighted precision and recall, F-score and F1 of both models."""
+def profile_model_comparison(
+    spark: SparkSession, data_dir: str, seed: int = SEED, fitted_dir: str | None = None
+) -> DataFrame:
+    """Accuracy, error, weighted precision and recall, F-score and F1 of both models.
+
+    With ``fitted_dir``, the ``out_dir`` of an earlier ``profile_gender_classification``, its
+    predictions are compared; otherwise the models are fitted first.
+    """
+    if fitted_dir:
+        return model_comparison(spark.read.parquet(f"{fitted_dir}/predictions"))
     return model_comparison(profile_gender_classification(spark, data_dir, seed))
 
 
 def profile_overfit_report(
-    spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None, fitted_dir: str | None = None
 ) -> DataFrame:
-    """Training accuracy beside test accuracy for the forest and the tree."""
+    """Training accuracy beside test accuracy for the forest and the tree.
+
+    ``fitted_dir`` names the saved models to report on, as in ``profile_model_comparison``;
+    ``seed`` must be the one that they were fitted with.
+    """
     out = output_dir(spark, "profile_overfit_report", out_dir)
-    fit = fit_gender_models(spark, data_dir, out, seed)
-    parts = []
-    for name, df in (("train", fit["train"]), ("test", fit["test"])):
-        scored = _score(fit, df)
-        for m in ("forest", "tree"):
-            acc = scored.agg(F.avg((F.col("gender") == F.col(f"prediction_{m}")).cast("double")).alias("acc"))
-            parts.append(acc.select(F.lit(m).alias("model"), F.lit(name).alias("part"), "acc"))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    report = long.groupBy("model").agg(
-        F.max(F.when(F.col("part") == "train", F.col("acc"))).alias("train_accuracy"),
-        F.max(F.when(F.col("part") == "test", F.col("acc"))).alias("test_accuracy"),
+    if fitted_dir is None:
+        fitted_dir = out
+        fit_gender_models(spark, data_dir, out, seed)["train_vec"].unpersist()
+    rows = keyed_split(_model_input(training_rows(_profiles(spark, data_dir))), "unit_id", seed)
+    hit = (F.col("gender") == F.col("predicted_gender")).cast("double")
+    forest, tree = (
+        PipelineModel.load(f"{fitted_dir}/{name}_pipeline").transform(rows).agg(
+            F.avg(F.when(F.col("part") == "train", hit)).alias("train_accuracy"),
+            F.avg(F.when(F.col("part") == "test", hit)).alias("test_accuracy"),
+        ).select(F.lit(name).alias("model"), "*")
+        for name in ("forest", "tree")
     )
-    result = write_table(report, f"{out}/overfit")
-    fit["train_vec"].unpersist()
-    return result
+    return write_table(forest.unionByName(tree), f"{out}/overfit")
 
 
 # Depth limit and minimum gain of the gender models, by settings and model.

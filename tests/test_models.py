@@ -156,3 +156,9 @@ def test_rfm_segments_laws(spark, sf001):
     assert all(-1 <= r.monetary_scaled <= 1 and -1 <= r.recency_scaled <= 1 for r in scaled)
     bis = segments.rfm_bisecting_segments(spark, sf001)
     assert 1 <= bis.select("cluster").distinct().count() <= 4
+
+
+def test_skill_rules_of_an_earlier_fit(spark, sf0001, tmp_path):
+    learners.skill_level_classification(spark, sf0001, out_dir=str(tmp_path / "skill"))
+    earlier = learners.skill_tree_rules(spark, sf0001, fitted_dir=str(tmp_path / "skill"))
+    assert sorted(earlier.collect()) == sorted(learners.skill_tree_rules(spark, sf0001).collect())

@@ -57,3 +57,11 @@ def test_table_shape_counts_each_step(spark):
     rows = table_shape([("all", df), ("filtered", df.where("x = 0")), ("narrow", df.select("id"))]).collect()
     assert [(r.step_order, r.step, r.rows, r.columns) for r in rows] == [
         (1, "all", 10, 2), (2, "filtered", 4, 2), (3, "narrow", 10, 1)]
+
+
+def test_large_fractions_are_not_cut(spark):
+    from rowforge.operators.sampling import keyed_poisson_sample, most_copies
+
+    assert most_copies(0.03) == 6
+    sampled = keyed_poisson_sample(spark.range(4000), "id", 8.0).count()
+    assert abs(sampled - 32000) < 4 * 32000**0.5

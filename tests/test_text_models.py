@@ -27,3 +27,15 @@ def test_default_settings_equal_the_overfit_report(spark, sf001):
     assert all(r.depth <= r.max_depth for r in got)
     default = {(r.model, r.train_accuracy, r.test_accuracy) for r in got if r.settings == "default"}
     assert default == {tuple(r) for r in profiles.profile_overfit_report(spark, sf001).collect()}
+
+
+def test_reports_on_saved_models(spark, sf0001, tmp_path):
+    out = str(tmp_path / "gender")
+    result = profiles.profile_gender_classification(spark, sf0001, out_dir=out)
+    accuracy = {
+        name: result.agg(F.avg((F.col("gender") == F.col(f"prediction_{name}")).cast("double"))).first()[0]
+        for name in ("forest", "tree")
+    }
+    overfit = profiles.profile_overfit_report(spark, sf0001, fitted_dir=out).collect()
+    compared = profiles.profile_model_comparison(spark, sf0001, fitted_dir=out).collect()
+    assert {r.model: r.test_accuracy for r in overfit} == accuracy == {r.model: r.accuracy for r in compared}
