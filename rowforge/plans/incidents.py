@@ -113,7 +113,8 @@ def category_index_keep_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_category_models(spark: SparkSession, data_dir: str, out: str, seed: int = SEED) -> dict:
     """Fit forest and tree on the training reports and save them below ``out``; adds the ``test`` reports."""
-    ingested = ingested_reports(_reports(spark, data_dir))
+    columns = ["report_id", "category", "descript", "split"]
+    ingested = ingested_reports(_reports(spark, data_dir).select(*columns))
     fit = fit_text_models(ingested.where(F.col("split") == "train"), "report_id", "descript", "category", out, seed)
     return fit | {"test": ingested.where(F.col("split") == "test")}
 
