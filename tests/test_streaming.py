@@ -4,12 +4,14 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowforge.operators import retail as R
 from rowforge.plans import retail
 from rowforge.sources.tables import RAW_SCHEMAS
 from rowforge.streaming import incremental
 from rowforge.streaming import retail as S
+from rowforge.streaming.changelog import customer_bucket
 
 # Made-up retail lines for the tests: invoices, a guest line, junk values, an invoice
 # split across two files and a line arriving 20 days late.
@@ -101,14 +103,46 @@ def test_incremental_store_replay_and_spanning_invoice(spark, landing):
     assert sorted(tuple(r) for r in store.table().collect()) == before
     assert store.merge(frames["c"], "c")
     assert sorted(tuple(r) for r in store.table().collect()) == batch_rfm(spark, FILE_A + FILE_B + FILE_C)
-    assert store.merged_batches() == ["a", "b", "c"]
+    assert sorted(r.batch for r in store.merged_batches().collect()) == ["a", "b", "c"]
     reopened = incremental.RfmStore(spark, f"{landing}/store")
     assert not reopened.merge(frames["a"], "a")
 
 
+def test_merge_reads_only_touched_buckets(spark, landing):
+    store = incremental.RfmStore(spark, f"{landing}/store")
+    lines = [(str(n), "A1", "CUP", "1", "1/3/2022 7:28", "2.00", f"c{n}", "UK") for n in range(200)]
+    assert store.merge(spark.createDataFrame(lines, RAW_SCHEMAS["retail_lines"]), "all")
+    bucket = int(spark.createDataFrame([("c7",)], "customer_id string").select(customer_bucket()).first()[0])
+    known = store.known_invoices([bucket])
+    assert "c7" in {r.customer_id for r in known.collect()}
+
+    # With every other bucket made unreadable, a merge for this customer still works.
+    invoices = os.path.join(landing, "store", "invoices")
+    for folder, _, files in os.walk(invoices):
+        for name in files:
+            if "bucket=" in folder and f"bucket={bucket}{os.sep}" not in folder and name.endswith(".parquet"):
+                with open(os.path.join(folder, name), "wb") as broken:
+                    broken.write(b"not a table")
+                crc = os.path.join(folder, f".{name}.crc")
+                if os.path.exists(crc):
+                    os.remove(crc)
+    again = [("7", "A2", "MUG", "1", "1/4/2022 7:28", "1.00", "c7", "UK"),
+             ("900", "A2", "MUG", "1", "1/4/2022 7:28", "1.00", "c7", "UK")]
+    assert store.merge(spark.createDataFrame(again, RAW_SCHEMAS["retail_lines"]), "one")
+    got = sorted(tuple(r) for r in store.table().collect())
+    assert got == batch_rfm(spark, lines + again)
+
+
+def test_empty_batch_and_empty_store(spark, landing):
+    store = incremental.RfmStore(spark, f"{landing}/store")
+    assert store.table().count() == 0
+    assert store.merge(spark.createDataFrame([], RAW_SCHEMAS["retail_lines"]), "none")
+    assert not store.merge(spark.createDataFrame(FILE_A, RAW_SCHEMAS["retail_lines"]), "none")
+    assert store.table().count() == 0
+
+
 def test_incident_stream_scoring_equals_batch(spark, sf001):
     from pyspark.ml import PipelineModel
-    from pyspark.sql import functions as F
 
     from rowforge.operators.features import fill_text
     from rowforge.plans import incidents
