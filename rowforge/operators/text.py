@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.features import NUM_FEATURES
 from rowforge.operators.partitioning import join_dictionary
+from rowforge.session import new_run_dir
+from rowforge.sources.store import write_table
 
 
 def tokenize(df: DataFrame, text_col: str, out_col: str = "tokens") -> DataFrame:
@@ -49,11 +51,12 @@ def term_counts(
 ) -> DataFrame:
     """One row per (keys..., bucket) with the number of tokens hashed into that bucket.
 
-    Tokens are exploded to rows and joined to the bucket of each distinct token, then
-    counted with a partial (map-side) aggregation. The token dictionary is broadcast
-    when its counted size is within the broadcast limit and shuffled otherwise.
+    Tokens are exploded to rows, written once, and joined to the bucket of each distinct
+    token, then counted with a partial (map-side) aggregation. The token dictionary is
+    broadcast when its counted size is within the broadcast limit and shuffled otherwise.
     """
     exploded = df.select(*keys, F.explode(F.col(tokens_col)).alias("token"))
+    exploded = write_table(exploded, f"{new_run_dir(df.sparkSession, 'term_counts')}/tokens")
     buckets = token_buckets(exploded, "token", num_features)
     return (
         join_dictionary(exploded, buckets, "token")
@@ -71,11 +74,15 @@ def idf_weights(
     N is the number of documents in ``learn_from`` (one row per document, with
     ``doc_keys``) and d the number of them whose terms include the bucket; with
     ``group_cols`` (such as a field name) N and d are counted per group. The document
-    frequency table has at most (groups x buckets) rows, so it is broadcast.
+    frequency table has at most (groups x buckets) rows, so it is broadcast. The term rows
+    and the documents' keys are written once, since each is read twice.
     """
     group_cols = group_cols or []
-    learned_terms = terms.join(learn_from.select(*doc_keys).distinct(), doc_keys, "left_semi")
-    n_docs = learn_from.select(*doc_keys).distinct().count()
+    out = new_run_dir(terms.sparkSession, "idf_weights")
+    terms = write_table(terms, f"{out}/terms")
+    learned = write_table(learn_from.select(*doc_keys).distinct(), f"{out}/learned")
+    learned_terms = terms.join(learned, doc_keys, "left_semi")
+    n_docs = learned.count()
     dfreq = learned_terms.groupBy(*group_cols, bucket).agg(F.count(F.lit(1)).alias("_d"))
     weighted = terms.join(F.broadcast(dfreq), group_cols + [bucket], "left").fillna({"_d": 0})
     return weighted.withColumn(
