@@ -28,7 +28,7 @@ def _sink(df: DataFrame, out: str, name: str) -> None:
 
 
 def score_incident_stream(spark: SparkSession, source_dir: str, model_dir: str, out: str,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct reports with a description, classified by the saved forest pipeline.
 
     Repeated reports are dropped by streaming de-duplication on report_id, whose state
@@ -59,7 +59,7 @@ def incident_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def score_profile_stream(spark: SparkSession, source_dir: str, model_dir: str, out: str,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Training-row shaped profiles scored by the saved forest gender pipeline."""
     model = PipelineModel.load(f"{model_dir}/forest_pipeline")
     raw = stream_table(spark, source_dir, "profiles", max_files_per_trigger=max_files_per_trigger)

@@ -165,9 +165,11 @@ def test_streams_read_a_table_folder(spark, landing):
     os.mkdir(table)
     for n, rows in enumerate((FILE_A, FILE_B, FILE_C)):
         land(spark, landing, f"retail_lines.parquet/part-{n}.parquet", rows)
-    found = S.rfm_stream(spark, f"{landing}/landing", out_dir=f"{landing}/out").collect()
-    assert found
-    assert sorted(tuple(r) for r in found) == batch_rfm(spark, FILE_A + FILE_B + FILE_C)
+    for files in (1, None):
+        out = f"{landing}/out-{files}"
+        found = S.rfm_stream(spark, f"{landing}/landing", out_dir=out, max_files_per_trigger=files).collect()
+        assert found
+        assert sorted(tuple(r) for r in found) == batch_rfm(spark, FILE_A + FILE_B + FILE_C)
 
 
 def test_stream_without_files_is_an_error(spark, landing):
@@ -180,7 +182,9 @@ def test_days_after_a_line_with_a_far_future_date(spark, landing):
     later = [("901", "A1", "CUP", "1000000", "1/5/2022 8:00", "0.0000004", "c1", "UK")]
     land(spark, landing, "retail_lines_1.parquet", future)
     land(spark, landing, "retail_lines_2.parquet", later)
-    got = S.retail_daily_revenue_stream(spark, f"{landing}/landing", out_dir=f"{landing}/future").collect()
+    got = S.retail_daily_revenue_stream(
+        spark, f"{landing}/landing", out_dir=f"{landing}/future", max_files_per_trigger=1
+    ).collect()
     assert sorted((str(r.day), r.lines, r.revenue) for r in got) == [("2022-01-05", 1, 0.4), ("2099-01-01", 1, 1.0)]
 
 
