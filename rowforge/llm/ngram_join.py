@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from rowforge.llm.common import Memo, group_starts, release_memory, stored, whole_groups
 from rowforge.llm.links import in_block_pairs, roots, sum_links
@@ -144,8 +145,15 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                 )
         release_memory()
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {kind}, class long, values binary, bands array<long>")
+    schema = StructType(
+        [
+            docs.schema["id"],
+            StructField("class", LongType()),
+            StructField("values", BinaryType()),
+            StructField("bands", ArrayType(LongType())),
+        ]
+    )
+    return docs.mapInArrow(sign, schema)
 
 
 def _proposed(classes: DataFrame, needed: tuple[int, ...]) -> DataFrame:
