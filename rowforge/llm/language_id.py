@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rowforge.llm.common import release_memory, with_results
 
@@ -141,6 +141,22 @@ class LanguageModel:
     chances: np.ndarray
 
 
+def _labelled(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
+    """(id, text, lang) of the rows that have a text and a language."""
+    return docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
+    )
+
+
+def _drawn(known: DataFrame, sizes: list[Row], documents: int) -> DataFrame:
+    """About ``documents`` rows of each language in ``sizes`` (lang, count), by a hash of the id."""
+    part = known.sparkSession.createDataFrame(
+        [(r["lang"], min(1.0, documents / r["count"])) for r in sizes], "lang string, part double"
+    )
+    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
+    return known.join(F.broadcast(part), "lang").where(draw < F.col("part"))
+
+
 def fit(
     labelled: DataFrame,
     vocabulary_file: str,
@@ -158,21 +174,14 @@ def fit(
     the ``sample_words`` commonest words of each language reach the driver. Rows without a
     text or language are no examples; beyond ``most_languages`` the rarest languages are left out.
     """
-    known = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
-    )
+    known = _labelled(labelled, id_column, text_column, language_column)
     sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     pieces = vocabulary(vocabulary_file)
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageModel(vocabulary_file, [], np.zeros((pieces.unknown + 1, 0)))
-    part = known.sparkSession.createDataFrame(
-        [(r["lang"], min(1.0, sample_documents / r["count"])) for r in sizes], "lang string, part double"
-    )
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     counts = (
-        known.join(F.broadcast(part), "lang")
-        .where(draw < F.col("part"))
+        _drawn(known, sizes, sample_documents)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word != ''")
         .groupBy("lang", "word")
@@ -209,7 +218,7 @@ class Scorer:
 
     def _clear(self) -> None:
         self.place: dict[str, int] = {}
-        self.table = np.zeros((1024, len(self.model.languages) + 1))  # the last column counts words
+        self.table = np.zeros((1024, len(self.model.languages) + 1))  # the last column counts letters
 
     def _learn(self, runs: Iterable[str]) -> None:
         new = [r for r in runs if r not in self.place]
@@ -219,7 +228,7 @@ class Scorer:
             distinct = list({w for found in words for w in found})
             number = {w: n for n, w in enumerate(distinct)}
             logs = np.log(np.maximum(Lattice(distinct, self.pieces).totals(self.model.chances), 1e-300))
-            logs = np.column_stack([logs, np.ones(len(logs))])
+            logs = np.column_stack([logs, [len(w) for w in distinct]])
             first = len(self.place)
             while first + len(part) > len(self.table):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
@@ -228,7 +237,7 @@ class Scorer:
             self.place.update(zip(part, range(first, first + len(part))))
 
     def totals(self, texts: list[str]) -> np.ndarray:
-        """For each text its log probability in each language, and last its number of words."""
+        """For each text its log probability in each language, and last its number of letters."""
         runs = [text.split() for text in texts]
         distinct = set().union(*runs)
         if len(self.place) + len(distinct) > self.most:
@@ -244,8 +253,10 @@ class Scorer:
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language among those learned.
 
-    Only the text is looked at, all of it. A null text, one without letters, and every text
-    if no language was learned, are ``und`` with score 0. Equal chances go to the language
+    ``letter_log`` is the text's log probability in that language for each of its ``n_letters``
+    letters; it is low for texts in no learned language. Only the text is looked at, all of it. A null text, one without letters, and every text
+    if no language was learned, are ``und`` with
+    score 0 and no ``letter_log``. Equal chances go to the language
     that sorts first. Rows and other columns stay; a column named as a result is replaced.
     """
 
@@ -255,19 +266,39 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 totals = scorer.totals([t or "" for t in part.column(0).field(text_place).to_pylist()])
-                logs, spoken = totals[:, :-1], totals[:, -1] > 0
+                logs, letters = totals[:, :-1], totals[:, -1]
+                spoken = letters > 0
                 if model.languages:
                     best = logs.argmax(axis=1)
                     score = np.where(spoken, 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
                     names = [model.languages[b] if s else UNDETERMINED for b, s in zip(best, spoken)]
+                    each = pa.array(logs.max(axis=1) / np.maximum(letters, 1), mask=~spoken)
                 else:
                     score, names = np.zeros(len(totals)), [UNDETERMINED] * len(totals)
+                    each = pa.nulls(len(totals), pa.float64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(names, pa.string()), pa.array(score)], ["row", "lang_pred", "score"]
+                    [part.column(0), pa.array(names, pa.string()), pa.array(score), each, pa.array(letters.astype(np.int64))],
+                    ["row", *results],
                 )
         release_memory()
 
     text_place = docs.columns.index(text_column)
     rows = docs.select(F.struct("*").alias("row"))
-    schema = StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return with_results(rows.mapInArrow(identify, schema), "row", {n: F.col(n) for n in ("lang_pred", "score")})
+    results = {"lang_pred": StringType(), "score": DoubleType(), "letter_log": DoubleType(), "n_letters": LongType()}
+    schema = StructType([rows.schema["row"], *(StructField(n, kind) for n, kind in results.items())])
+    return with_results(rows.mapInArrow(identify, schema), "row", {n: F.col(n) for n in results})
+
+
+def usual_letter_logs(
+    labelled: DataFrame,
+    model: LanguageModel,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+    sample_documents: int = 2000,
+) -> dict[str, float]:
+    """The median ``letter_log`` of each language, from about ``sample_documents`` texts labelled and identified as such."""
+    known = _labelled(labelled, id_column, text_column, language_column)
+    sample = _drawn(known, known.groupBy("lang").count().collect(), sample_documents)
+    found = identify_languages(sample.select("lang", "text"), model).where("lang = lang_pred")
+    return dict(found.groupBy("lang").agg(F.median("letter_log")).collect())
