@@ -119,7 +119,7 @@ def _values(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """(id, class, values, bands) of rows (id, text); the last two are null for a text without words."""
+    """(id, text_hash, class, values, bands) of rows (id, text_hash, text); the last two are null for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Memo(word_hash)
@@ -127,7 +127,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 classes, values, bands = [], [], []
-                for text in part.column(1).to_pylist():
+                for text in part.column(2).to_pylist():
                     found = shingles(text or "", hashes, words)
                     if not len(found):  # no bands: such a text has copies, but no near copies
                         classes.append(xxhash.xxh3_64_intdigest(text or "", 1) >> 1)
@@ -140,14 +140,20 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                     keys = ((least.reshape(BANDS, ROWS) + np.uint64(1)) * BAND_FACTORS).sum(axis=1, dtype=np.uint64)
                     bands.append(((keys ^ (keys >> np.uint64(31))) * MIX).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(classes, pa.int64()), pa.array(values, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                    ["id", "class", "values", "bands"],
+                    [
+                        *part.columns[:2],
+                        pa.array(classes, pa.int64()),
+                        pa.array(values, pa.binary()),
+                        pa.array(bands, pa.list_(pa.int64())),
+                    ],
+                    ["id", "text_hash", "class", "values", "bands"],
                 )
         release_memory()
 
     schema = StructType(
         [
             docs.schema["id"],
+            docs.schema["text_hash"],
             StructField("class", LongType()),
             StructField("values", BinaryType()),
             StructField("bands", ArrayType(LongType())),
@@ -260,18 +266,19 @@ def link_near_copies(
     they are equal; a null text is empty. Repeated rows are copies of each other.
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text")
+        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text")
     )
     needed = least_matches(threshold, tolerance)
     signed = stored(_signatures(texts, words), "ngram_signatures")
     classes = stored(
         signed.groupBy("class")
         .agg(
-            F.min("id").alias("class_id"),
+            F.min(F.struct("id", "text_hash")).alias("first"),
             F.count(F.lit(1)).alias("copies"),
             F.first("values").alias("values"),
             F.first("bands").alias("bands"),
-        ),
+        )
+        .select("class", F.col("first.id").alias("class_id"), "first.text_hash", "copies", "values", "bands"),
         "ngram_classes",
     )
     edges = stored(_proposed(classes, needed), "ngram_candidates")
@@ -281,9 +288,9 @@ def link_near_copies(
     )
     sizes = groups.groupBy("group").count()
     candidates = groups.join(sizes, "group").join(classes.drop("bands"), "class")
-    members = in_block_pairs(
-        candidates.join(texts, F.col("class_id") == F.col("id")), F.col("count"), F.col("class"), MOST
-    )
+    # Ids may repeat, with the same text or with others: a class gets one text, and one of its own.
+    own = texts.withColumnRenamed("id", "class_id").dropDuplicates(["class_id", "text_hash"])
+    members = in_block_pairs(candidates.join(own, ["class_id", "text_hash"]), F.col("count"), F.col("class"), MOST)
     links = sum_links(_verified(members, words, threshold, needed), "ngram_links")
     named = classes.select("class", "class_id", "copies").join(links.withColumnRenamed("node", "class"), "class", "left")
     first = (

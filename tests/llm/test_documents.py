@@ -113,6 +113,15 @@ def test_links_equal_brute_force(spark):
     assert found[2]["component_id"] == 0 and found[4]["component_id"] == 3
 
 
+def test_texts_that_share_an_id_are_linked_by_their_own_words(spark):
+    # Made-up texts: two under id 1, each with a near copy, and one of them repeated.
+    one, other = words(11, 100), words(12, 100)
+    rows = [(1, one), (1, other), (1, other), (2, one + " end"), (3, other + " end")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ngram_join.link_near_copies(df).collect()
+    assert sorted((r["doc_id"], r["n_links"], r["component_id"]) for r in found) == [(1, 1, 1), (1, 2, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1)]
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcdeg", "bb": "ghijka"}
     rows = [(n, words(n, 40, letters[lang]), lang) for n in range(120) for lang in [["aa", "bb"][n % 2]]]
