@@ -25,7 +25,7 @@ RADII = (1.0, 0.5, 0.25, 0.125)  # of the tree's levels, on the unit sphere
 LEVELS = [f"level{n}" for n in range(len(RADII))]
 MOST = 2048  # vectors in a cell or a part of it
 MOST_CENTRES = 1024
-SLACK = 1e-4  # bounds are computed in single precision
+SLACK = 1e-4  # distances between nodes are computed in single precision, covering radii in double
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -72,12 +72,12 @@ class Side:
         for column in levels.T:
             starts = np.flatnonzero(np.diff(column, prepend=-1))
             centre = np.repeat(starts, np.diff(starts, append=len(column)))
-            apart = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", self.single, self.single[centre]), 0))
+            apart = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", self.points, self.points[centre]), 0))
             apart[starts] = 0
             self.starts.append(starts)
             self.radii.append(np.maximum.reduceat(apart, starts))
         self.starts.append(np.arange(len(levels)))
-        self.radii.append(np.zeros(len(levels), np.float32))
+        self.radii.append(np.zeros(len(levels)))
 
 
 def _children(parents: np.ndarray, above: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -43,3 +43,13 @@ def test_vector_links_equal_brute_force(spark):
     assert [found[n]["n_links"] for n in range(len(vectors))] == links.tolist()
     assert all(found[n]["component_id"] == n - 30 and not found[n]["kept"] for n in range(30, 40))
     assert all(found[n]["n_links"] == 0 and found[n]["kept"] for n in range(100, 105))
+
+
+def test_radii_cover_nearly_identical_vectors():
+    random = np.random.default_rng(6)
+    for _ in range(50):
+        centre = random.normal(size=64)
+        vectors = np.stack([centre, centre + random.normal(0, 4e-4, 64)])
+        side = embedding_join.Side(vectors, np.zeros((2, len(embedding_join.RADII)), np.int32))
+        apart = np.linalg.norm(np.subtract(*embedding_join.unit(vectors)))
+        assert all(r[0] >= apart - 1e-6 for r in side.radii[:-1])
