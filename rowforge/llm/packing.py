@@ -91,7 +91,8 @@ class Packer:
     def __init__(self, capacity: int, pool_windows: int, longest: int, task: int):
         self.capacity = capacity
         # The spare tokens leave room for the differences between windows.
-        self.pool_tokens = pool_windows * (capacity - capacity // 128)
+        self.window = capacity - capacity // 128
+        self.pool_tokens = pool_windows * self.window
         self.longest = longest
         # The last tokens of a pool are cut small: they are the change that evens out the windows.
         self.change = capacity // 2
@@ -128,9 +129,18 @@ class Packer:
                 yield from self._empty()
 
     def finish(self) -> Iterator[tuple]:
-        """Place the last pool: full windows, then the remainder cut at powers of two."""
+        """Deal the last pool's full windows like any pool, then cut the remainder at powers of two."""
         pieces, self.pool = self.pool[::-1], []
-        left = self.pooled
+        left = self.pooled % self.window
+        full = self.pooled - left
+        while full:
+            document, start, ids = pieces.pop()
+            most = full - self.change if full > self.change else min(self.small, full)
+            self.pool.append((document, start, ids[:most]))
+            if len(ids) > most:
+                pieces.append((document, start + most, ids[most:]))
+            full -= len(self.pool[-1][2])
+        yield from self._empty()
         while left:
             room = min(self.capacity, 1 << left.bit_length() - 1)
             left -= room
@@ -142,7 +152,6 @@ class Packer:
                     pieces.append((document, start + room, ids[room:]))
                 room -= len(window[-1][2])
             yield from self._place(window)
-        self.pooled = 0
 
 
 def pack_documents(
@@ -161,8 +170,8 @@ def pack_documents(
     text is empty. Columns: the id, ``start`` (the document's ids before the piece),
     ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (in the sequence, without gaps). No sequence exceeds
-    ``capacity``. Windows of a pool fall a few tokens short of it; the last sequences of a
-    partition have powers of two as lengths, which need no padding. What does not fill a
+    ``capacity``. Windows of a pool fall a few tokens short of it; what is left of a partition
+    after its last full window gets powers of two as lengths, which need no padding. What does not fill a
     sequence of its own is cut into pieces of at most ``longest_piece``, since many small
     pieces part more evenly. Repeated rows are packed as often as they occur. An empty table
     gives no rows.

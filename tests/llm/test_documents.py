@@ -69,6 +69,23 @@ def test_windows_are_near_equal_and_within_capacity():
     assert max(sum(sizes[n] for n in w) for w in dealt) <= 1024
 
 
+def test_last_pool_is_dealt_too():
+    packer = packing.Packer(1024, 32, 256, 0)
+    lengths = np.random.default_rng(8).integers(50, 900, 12).tolist()
+    rows = [row for n, length in enumerate(lengths) for row in packer.add(n, np.arange(length))]
+    assert not rows
+    rows = list(packer.finish())
+    sizes, found = defaultdict(int), defaultdict(list)
+    for document, start, ids, sequence, _ in rows:
+        sizes[sequence] += len(ids)
+        found[document] += ids.tolist()
+        assert ids[0] == start
+    assert [sorted(found[n]) for n in range(12)] == [list(range(length)) for length in lengths]
+    full = sum(lengths) // 1016
+    assert sum(list(sizes.values())[:full]) == full * 1016 and max(sizes.values()) <= 1024
+    assert all(size & (size - 1) == 0 for size in list(sizes.values())[full:])
+
+
 def test_shared_lines_stay_in_the_first_document_only(docs):
     found = {r["doc_id"]: r for r in line_dedup.drop_shared_lines(docs).collect()}
     assert found[3]["text"] == TEXTS[3]
