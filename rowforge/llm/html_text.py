@@ -27,7 +27,6 @@ from rowforge.llm.common import Memo, with_results
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 192, 64, 16
 STEPS = 2048  # blocks whose vectors are in memory at once
-LONGEST_PATH = 64  # distinct path tokens that a block's vector may hold
 
 # Elements that begin and end a block of text, elements without an end tag, and elements whose content is not page text.
 BLOCK = set(
@@ -53,20 +52,20 @@ P_ENDS = BLOCK - {"body", "html", "button", "td", "th", "tr", "tbody", "thead",
 
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: int  # a bit for each place that the tokens of the tag path take in the path vector
     text: str
 
 
 class BlockReader(HTMLParser):
-    """Collects the text blocks of a page, each with the distinct tokens of its tag path."""
+    """Collects the text blocks of a page, each with the tokens of its whole tag path."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []  # tag, path, unseen
+        self.open: list[tuple[str, int, bool]] = []  # tag, path, unseen
         self.count: dict[str, int] = {}
         self.pieces: list[str] = []
-        self.path: tuple[str, ...] = ()
+        self.path = 0
 
     def read(self, html: str) -> list[Block]:
         self.feed(html)
@@ -105,10 +104,10 @@ class BlockReader(HTMLParser):
             self.pieces.append(" ")
         if tag in VOID:
             return
-        parent, path, unseen = self.open[-1] if self.open else ("", (), False)
-        own = [tag, f"{parent}>{tag}", *_names(attrs)]
-        new = tuple(token for token in own if token not in path)
-        self.open.append((tag, (*path, *new)[-LONGEST_PATH:] if new else path, unseen or tag in UNSEEN))
+        parent, path, unseen = self.open[-1] if self.open else ("", 0, False)
+        for token in (tag, f"{parent}>{tag}", *_names(attrs)):
+            path |= _place(token)
+        self.open.append((tag, path, unseen or tag in UNSEEN))
         self.count[tag] = self.count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -123,7 +122,7 @@ class BlockReader(HTMLParser):
             self._pop()
 
     def handle_data(self, data: str) -> None:
-        _, path, unseen = self.open[-1] if self.open else ("", (), False)
+        _, path, unseen = self.open[-1] if self.open else ("", 0, False)
         if not unseen:
             if not self.pieces or not "".join(self.pieces[-1:]).strip():
                 self.path = path
@@ -141,10 +140,14 @@ def _names(attrs: list[tuple[str, str | None]]) -> list[str]:
     return found
 
 
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    vector = np.zeros(PATH_SIZE, np.float32)
-    vector[[xxhash.xxh32_intdigest(token) % PATH_SIZE for token in path]] = 1
-    return vector
+@lru_cache(maxsize=50_000)
+def _place(token: str) -> int:
+    return 1 << xxhash.xxh32_intdigest(token) % PATH_SIZE
+
+
+def _path_vector(path: int) -> np.ndarray:
+    places = np.frombuffer(path.to_bytes(PATH_SIZE // 8, "little"), np.uint8)
+    return np.unpackbits(places, bitorder="little").astype(np.float32)
 
 
 class Vectors:

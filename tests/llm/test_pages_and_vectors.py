@@ -53,3 +53,11 @@ def test_radii_cover_nearly_identical_vectors():
         side = embedding_join.Side(vectors, np.zeros((2, len(embedding_join.RADII)), np.int32))
         apart = np.linalg.norm(np.subtract(*embedding_join.unit(vectors)))
         assert all(r[0] >= apart - 1e-6 for r in side.radii[:-1])
+
+
+def test_outer_elements_count_under_many_class_names():
+    # A made-up page whose inner elements have 120 class names.
+    names = [" ".join(f"u{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(at, at + 40)) for at in (0, 40, 80)]
+    inner = "".join(f'<div class="{some}">' for some in names) + "Home"
+    vectors = [html_text.Vectors().paths[html_text.BlockReader().read(outer + inner)[0].path] for outer in ("<footer>", "")]
+    assert (vectors[0] > vectors[1]).any()
