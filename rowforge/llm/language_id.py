@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import sentencepiece
@@ -20,13 +21,14 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from rowforge.llm.common import release_memory, with_results
+from rowforge.llm.common import release_memory, stored, with_results
 
 UNDETERMINED = "und"
 WORD_START = "▁"
 LETTERS = regex.compile(r"\p{L}+")
 # Longer runs of letters are scored in parts of this length.
 LONGEST_WORD = 40
+AT_ONCE = 16  # languages whose word tables are in the driver's memory at once
 
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -166,21 +168,20 @@ def fit(
     sample_documents: int = 2000,
     sample_words: int = 30_000,
     passes: int = 3,
-    most_languages: int = 200,
 ) -> LanguageModel:
     """Fit on about ``sample_documents`` labelled texts of each language and their commonest words.
 
     The sample is drawn by a hash of the id, so it doesn't depend on the partitioning. Of it,
     the ``sample_words`` commonest words of each language reach the driver. Rows without a
-    text or language are no examples; beyond ``most_languages`` the rarest languages are left out.
+    text or language are no examples. Every language is learned, a few at a time.
     """
     known = _labelled(labelled, id_column, text_column, language_column)
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    sizes = known.groupBy("lang").count().collect()
     pieces = vocabulary(vocabulary_file)
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageModel(vocabulary_file, [], np.zeros((pieces.unknown + 1, 0)))
-    counts = (
+    counts = stored(
         _drawn(known, sizes, sample_documents)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word != ''")
@@ -188,9 +189,16 @@ def fit(
         .count()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
         .where(F.col("place") <= sample_words)
-        .select("lang", "word", "count")
-        .toPandas()
+        .select("lang", "word", "count"),
+        "language_words",
     )
+    some = [languages[at : at + AT_ONCE] for at in range(0, len(languages), AT_ONCE)]
+    chances = [_piece_chances(counts.where(F.col("lang").isin(part)).toPandas(), part, pieces, passes) for part in some]
+    return LanguageModel(vocabulary_file, languages, np.concatenate(chances, axis=1))
+
+
+def _piece_chances(counts: pd.DataFrame, languages: list[str], pieces: Pieces, passes: int) -> np.ndarray:
+    """Piece probabilities of ``languages``, from rows (lang, word, count)."""
     words = sorted(set(counts["word"]))
     place = {w: n for n, w in enumerate(words)}
     column = {language: n for n, language in enumerate(languages)}
@@ -204,7 +212,7 @@ def fit(
     for _ in range(passes):
         expected = sum(lattice.expected(chances, seen) for lattice, seen in lattices) + 0.01
         chances = expected / expected.sum(axis=0)
-    return LanguageModel(vocabulary_file, languages, chances)
+    return chances
 
 
 class Scorer:
@@ -213,7 +221,9 @@ class Scorer:
     def __init__(self, model: LanguageModel, most: int = 200_000):
         self.model = model
         self.pieces = vocabulary(model.vocabulary_file)
-        self.most = most
+        # With very many languages fewer runs are kept, and learned at once.
+        self.most = min(most, 25_000_000 // (len(model.languages) + 1))
+        self.step = max(1, min(4000, 400_000 // (len(model.languages) + 1)))
         self._clear()
 
     def _clear(self) -> None:
@@ -222,8 +232,8 @@ class Scorer:
 
     def _learn(self, runs: Iterable[str]) -> None:
         new = [r for r in runs if r not in self.place]
-        for at in range(0, len(new), 4000):
-            part = new[at : at + 4000]
+        for at in range(0, len(new), self.step):
+            part = new[at : at + self.step]
             words = [word_parts(run) for run in part]
             distinct = list({w for found in words for w in found})
             number = {w: n for n, w in enumerate(distinct)}

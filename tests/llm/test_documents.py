@@ -150,6 +150,13 @@ def test_languages_of_held_out_texts(spark):
     assert {(r["lang_pred"], r["score"]) for r in language_id.identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(n, "abc def", f"l{n:03}") for n in range(203)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(labelled, f"{FOLDER}/piece_bpe_32k.model", passes=1)
+    assert model.languages == [r[2] for r in rows] and model.chances.shape[1] == 203
+
+
 def test_quality_keeps_good_texts(spark):
     known = words(0, 60).split()
     texts = [np.random.default_rng(n).choice(known, 80).tolist() for n in range(150)]
