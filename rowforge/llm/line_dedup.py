@@ -3,7 +3,8 @@
 Lines are exploded and reduced to 128-bit hashes of their normalised form. One aggregation
 keeps the smallest and largest document id of each hash: they differ exactly if two documents
 hold the line, so no distinct count and no list of holders is needed, and a line found in a
-third of all documents reaches the shuffle as one row per task. Texts move once, when the
+third of all documents reaches the shuffle as one row per task. Only a higher threshold counts
+distinct documents. Texts move once, when the
 positions to drop come back to them.
 """
 
@@ -26,11 +27,11 @@ def normalised(line: Column) -> Column:
 
 
 def drop_shared_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 10
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 10, min_documents: int = 2
 ) -> DataFrame:
     """``docs`` with shared lines dropped from the text, and ``n_lines`` and ``n_dropped``.
 
-    A line of at least ``min_chars`` characters (normalised) that two or more documents hold
+    A line of at least ``min_chars`` characters (normalised) that ``min_documents`` or more documents hold
     stays, with all its repeats, in the document with the smallest id, and goes from all
     others. Shorter lines stay. ``n_lines`` counts the lines before dropping. A null text is
     one empty line and becomes empty. Rows that share an id are one document; rows without
@@ -49,12 +50,15 @@ def drop_shared_lines(
         .where(F.char_length("line") >= min_chars)
         .select("id", "text_hash", "position", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
     )
-    shared = (
-        lines.groupBy("h1", "h2")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .where(F.col("first_id") != F.col("last_id"))
-        .select("h1", "h2", "first_id")
-    )
+    if min_documents < 2:
+        raise ValueError("a line is shared by two documents at least")
+    first = F.min("id").alias("first_id")
+    if min_documents == 2:
+        held = lines.groupBy("h1", "h2").agg(first, F.max("id").alias("last_id")).where("first_id != last_id")
+    else:
+        holders = lines.select("h1", "h2", "id").distinct()
+        held = holders.groupBy("h1", "h2").agg(first, F.count("id").alias("holders")).where(F.col("holders") >= min_documents)
+    shared = held.select("h1", "h2", "first_id")
     # The constant third key makes the join shuffle both sides itself; only such a join has
     # its hot keys split by adaptive execution, and a widespread line is a hot key.
     dropped = (

@@ -86,6 +86,14 @@ def test_last_pool_is_dealt_too():
     assert all(size & (size - 1) == 0 for size in list(sizes.values())[full:])
 
 
+def test_lines_of_fewer_documents_than_the_threshold_stay(spark):
+    # Made-up lines: one in three documents, one in two, where it is repeated.
+    rows = [(1, "in three documents\nin two documents"), (2, "in three documents"), (3, "in three documents\n" + "in two documents\n" * 3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["n_dropped"] for r in line_dedup.drop_shared_lines(df, min_documents=3).collect()}
+    assert found == {1: 0, 2: 1, 3: 1}
+
+
 def test_shared_lines_stay_in_the_first_document_only(docs):
     found = {r["doc_id"]: r for r in line_dedup.drop_shared_lines(docs).collect()}
     assert found[3]["text"] == TEXTS[3]
