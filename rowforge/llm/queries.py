@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.llm import bpe, embedding_join, html_text, language_id, line_dedup, ngram_join, packing, quality, sharding, url_rules
+from rowforge.llm import (
+    bpe,
+    embedding_join,
+    html_text,
+    language_id,
+    lexical_search,
+    line_dedup,
+    ngram_join,
+    packing,
+    passage_quality,
+    quality,
+    sharding,
+    url_rules,
+)
 from rowforge.sources.tables import read_table
 
 # The files of public vocabularies, in the folder that TOKENIZER_DIR names.
@@ -61,10 +74,15 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def in_held_out_quarter(column: str) -> Column:
+    """Whether a row is kept from learning, so that models can be tested on it."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % 4 == 2
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = in_held_out_quarter("doc_id")
     model = language_id.fit(docs.where(~held_out), tokenizer_file(PIECE_VOCABULARY))
     found = language_id.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -110,3 +128,18 @@ def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and component of every embedding among those of nearly its direction."""
     vectors = read_table(spark, data_dir, "embeddings")
     return embedding_join.link_near_vectors(vectors).select("vec_id", "n_links", "component_id", "kept")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good, learned from the quality labels of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    held_out = in_held_out_quarter("doc_id")
+    model = passage_quality.fit(docs.where(~held_out), labels)
+    scored = passage_quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
