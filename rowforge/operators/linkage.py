@@ -1,230 +1,217 @@
 """Single-linkage clustering of points as Spark jobs.
 
-* Pairs within a distance use a grid join: each point is hashed to a cell of side r on
-  its first (up to three) coordinates and probes the neighbouring cells, so only
-  nearby points are ever compared. Adaptive execution splits a crowded cell's join.
-* Exact all-pairs work (cluster-to-cluster minima, the spanning tree) uses block
-  pairs: points are hashed on their id into B blocks of bounded size, every block
-  pair is one ``applyInPandas`` group (at most 2 x block_size points, independent of
-  how the points are spread), and the group returns only a small summary: per-cluster
-  minima, or the block pair's own minimum spanning tree.
-* The merges of single linkage are the minimum-spanning-tree edges in ascending order
-  (Gower and Ross, 1969). The union of the block pairs' spanning trees contains the
-  global tree (Jin et al., 2015); Borůvka rounds on DataFrames reduce it to the tree.
-  All edges are ordered by (distance, id_a, id_b), a strict total order, so ties can
-  never form a cycle and the tree is unique.
+* Points lie in cells of bounded size with bounding boxes (``spatial``). Points of two cells are
+  compared only if the boxes are near enough to matter, so far regions never meet.
+* The merges of single linkage are the edges of the minimum spanning tree in ascending order
+  (Gower and Ross, 1969). Each cell first links what no point outside can change. Borůvka rounds
+  follow: every component takes its lightest edge to another one, which lies within the distance
+  of the lightest edge that its own cells offer. All edges are ordered by (distance, id_a, id_b), a
+  strict total order, so ties can never form a cycle and the tree is unique.
+* Cutting the tree at a distance needs only edges up to it: n points make less than n links
+  however densely they lie.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowforge.operators import spatial as S
 from rowforge.operators.graph import connected_components
-from rowforge.operators.partitioning import join_dictionary
 from rowforge.operators.ranking import with_row_index
 from rowforge.session import checkpoint_base
 
-BLOCK_SIZE = 1024
-# Points above which one grid cell is split over several join tasks.
-HOT_CELL_ROWS = 100_000
 EDGE_SCHEMA = "id_a bigint, id_b bigint, distance double"
+LINK_SCHEMA = "component bigint, other bigint, " + EDGE_SCHEMA
+ANYWHERE = float("inf")
 
 
-def dimensions(points: DataFrame, vec: str = "vec") -> int:
-    row = points.agg(F.min(F.size(vec)).alias("lo"), F.max(F.size(vec)).alias("hi")).first()
-    if row["lo"] is None:
-        return 0
-    if row["lo"] != row["hi"]:
-        raise ValueError(f"points have between {row['lo']} and {row['hi']} coordinates")
-    return int(row["hi"])
+ONE_CELL = 4096  # points that are compared at once rather than split into cells
 
 
-def distance_expr(a: str, b: str, dims: int) -> Column:
-    """Euclidean distance between two array columns of ``dims`` coordinates."""
-    sq = sum(((F.col(a)[i] - F.col(b)[i]) * (F.col(a)[i] - F.col(b)[i]) for i in range(dims)), F.lit(0.0))
-    return F.sqrt(sq)
+def _in_cells(points: DataFrame, rows: int, one_cell: int = 0) -> tuple[DataFrame, int, bool]:
+    """``points`` (id, vec, ...) with ``cell``, their dimensions, and whether they share one cell."""
+    checkpoint_base(points.sparkSession)
+    dims, n = S.dimensions(points), points.count()
+    if n <= one_cell or dims == 0:
+        return points.withColumn("cell", F.lit("")), dims, True
+    return S.with_cells(points, dims, S.cell_rows(n, dims, rows)), dims, False
 
 
-def pairs_within(
-    points: DataFrame,
-    max_distance: float,
-    id_col: str = "point_id",
-    vec: str = "vec",
-    hot_cell_rows: int = HOT_CELL_ROWS,
-) -> DataFrame:
-    """(id_a, id_b, distance) for every unordered pair with distance <= max_distance.
+def _named(points: DataFrame, id_col: str, vec: str, *more) -> DataFrame:
+    return points.select(F.col(id_col).cast("bigint").alias("id"), F.col(vec).cast("array<double>").alias("vec"), *more)
 
-    Grid join on cells of side ``max_distance``: every point probes its own and the
-    neighbouring cells. A cell holding more than ``hot_cell_rows`` points is salted:
-    its points are split over hashed sub-buckets and the probes into it are copied
-    once per sub-bucket, so no join task receives a whole crowded cell.
-    """
-    dims = dimensions(points, vec)
-    pts = points.select(F.col(id_col).alias("id"), F.col(vec).alias("vec"))
-    if dims == 0:
-        return pts.sparkSession.createDataFrame([], EDGE_SCHEMA)
-    if max_distance <= 0:
-        return _equal_pairs(pts)
-    g = min(dims, 3)
-    side = float(max_distance) * (1.0 + 1e-9)
-    cell_cols = [f"c{i}" for i in range(g)]
-    cells = [F.floor(F.col("vec")[i] / F.lit(side)).alias(f"c{i}") for i in range(g)]
-    home = pts.select("id", "vec", *cells)
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    probe = pts.select("id", "vec", *cells)
-    for i in range(g):
-        probe = probe.withColumn(f"o{i}", F.explode(offsets)).withColumn(f"c{i}", F.col(f"c{i}") + F.col(f"o{i}")).drop(
-            f"o{i}"
-        )
-    sizes = home.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_cell_rows)
-    salts = sizes.select(*cell_cols, F.ceil(F.col("_n") / F.lit(hot_cell_rows)).cast("int").alias("_s"))
-    hot = salts.count()
-    if hot > 0:
-        checkpoint_base(points.sparkSession)
-        salts = salts.checkpoint(eager=True)
-    if hot == 0:
-        home = home.withColumn("_salt", F.lit(0))
-        probe = probe.withColumn("_salt", F.lit(0))
+
+def _pairs_in_reach(cells: DataFrame, dims: int, one_cell: bool, reach: float) -> DataFrame:
+    if one_cell:
+        near = cells.sparkSession.createDataFrame([("", "")], "cell string, near string")
     else:
-        home = join_dictionary(home, salts, cell_cols, "left", rows=hot).withColumn(
-            "_salt", F.pmod(F.xxhash64("id"), F.coalesce(F.col("_s"), F.lit(1))).cast("int")
-        ).drop("_s")
-        probe = join_dictionary(probe, salts, cell_cols, "left", rows=hot).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_s"), F.lit(1)) - 1))
-        ).drop("_s")
-    cond = [probe[c] == home[c] for c in cell_cols] + [probe["_salt"] == home["_salt"]]
-    joined = probe.alias("p").join(home.alias("h"), cond).where(F.col("p.id") < F.col("h.id"))
-    dist = distance_expr("p.vec", "h.vec", dims)
-    return joined.select(F.col("p.id").alias("id_a"), F.col("h.id").alias("id_b"), dist.alias("distance")).where(
-        F.col("distance") <= F.lit(float(max_distance))
-    )
+        boxes = S.cell_boxes(cells, dims).select("cell", "low", "high", F.lit(reach).alias("reach"), F.lit(S.NOBODY).alias("owner")).checkpoint()
+        near = S.near_cells(boxes, boxes.toPandas()).where(F.col("cell") <= F.col("near"))
 
+    def pairs(some: S.Members, others: S.Members) -> S.Members:
+        apart = S.distances(some["vec"], others["vec"])
+        close = apart <= reach
+        if some["id"][0] == others["id"][0]:  # a cell and itself
+            close = np.triu(close, 1)
+        a, b = np.nonzero(close)
+        ids = np.sort([some["id"][a], others["id"][b]], axis=0)
+        return {"id_a": ids[0], "id_b": ids[1], "distance": apart[a, b]}
+
+    return S.compared(near, S.packed(cells), pairs, EDGE_SCHEMA)
 
-def _equal_pairs(pts: DataFrame) -> DataFrame:
-    """Pairs of points with identical coordinates (distance 0)."""
-    same = pts.alias("a").join(pts.alias("b"), F.col("a.vec") == F.col("b.vec"))
-    return same.where(F.col("a.id") < F.col("b.id")).select(
-        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(0.0).alias("distance")
-    )
 
+def pairs_within(points: DataFrame, max_distance: float, id_col: str = "point_id", vec: str = "vec", cell_rows: int = S.CELL_ROWS, one_cell: int = ONE_CELL) -> DataFrame:
+    """(id_a, id_b, distance) for every unordered pair with distance <= ``max_distance``.
 
-def closest_pair(points: DataFrame, id_col: str = "point_id", vec: str = "vec") -> DataFrame:
+    Cells are compared whose boxes lie that near. They hold few points however dense a region
+    is, so no task has to hold a crowded region.
+    """
+    cells, dims, single = _in_cells(_named(points, id_col, vec), cell_rows, one_cell)
+    if dims == 0:
+        return points.sparkSession.createDataFrame([], EDGE_SCHEMA)
+    return _pairs_in_reach(cells, dims, single, float(max_distance))
+
+
+def closest_pair(points: DataFrame, id_col: str = "point_id", vec: str = "vec", cell_rows: int = S.CELL_ROWS, one_cell: int = ONE_CELL) -> DataFrame:
     """The nearest pair (id_a < id_b, distance); ties to the smallest id_b, then id_a.
 
-    Points with equal coordinates are found by grouping on the coordinates, keeping
-    each group's two smallest ids (never its pairs). Otherwise the search radius grows
-    fourfold from a small start until the grid join finds a pair; every pair within
-    that radius is compared, so the answer is exact.
+    Points with equal coordinates are found by grouping on the coordinates, keeping each
+    group's two smallest ids (never its pairs). Otherwise the nearest pair inside any cell
+    bounds the distance, and only cells that near to each other are compared.
     """
-    spark = points.sparkSession
-    pts = points.select(F.col(id_col).alias("id"), F.col(vec).alias("vec"))
-    twins = pts.groupBy("vec").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n"))
-    dup = twins.where(F.col("n") > 1)
-    if dup.limit(1).count() > 0:
-        second = pts.join(dup.select("vec", "a"), "vec").where(F.col("id") > F.col("a")).groupBy("vec", "a").agg(
-            F.min("id").alias("b")
-        )
-        best = second.agg(F.min(F.struct("b", "a")).alias("s")).select(
-            F.col("s.a").alias("id_a"), F.col("s.b").alias("id_b"), F.lit(0.0).alias("distance")
-        )
-        return best
-    dims = dimensions(pts.withColumnRenamed("id", "point_id"), "vec")
-    stats = pts.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[(F.max(F.col("vec")[i]) - F.min(F.col("vec")[i])).alias(f"e{i}") for i in range(dims)],
-    ).first()
-    n = stats["n"]
-    if n < 2:
-        return spark.createDataFrame([], EDGE_SCHEMA)
-    extent = max([stats[f"e{i}"] or 0.0 for i in range(dims)] + [0.0])
-    r = max(extent / max(n, 1), 1e-12)
-    renamed = pts.withColumnRenamed("id", "point_id")
-    while True:
-        pairs = pairs_within(renamed, r)
-        best = pairs.agg(F.min(F.struct("distance", "id_b", "id_a")).alias("s")).first()["s"]
-        if best is not None:
-            return spark.createDataFrame([(best["id_a"], best["id_b"], best["distance"])], EDGE_SCHEMA)
-        if r > extent * 2 + 1:
-            raise RuntimeError("no pair found")
-        r *= 4.0
-
-
-def _blocked(points: DataFrame, n_blocks: int, id_col: str, vec: str, extra: list[str]) -> DataFrame:
-    """Each point once per block pair it belongs to, keyed (lo, hi)."""
-    block = F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks))
-    with_block = points.select(F.col(id_col).alias("id"), F.col(vec).alias("vec"), *extra, block.alias("block"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
-    spread = with_block.select("*", other)
-    return spread.select(
-        "*", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi")
-    ).drop("other")
-
-
-def block_count(n: int, block_size: int = BLOCK_SIZE) -> int:
-    return max(1, math.ceil(n / block_size))
-
-
-def _block_pair_mst(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Minimum spanning tree of one block pair under the (distance, id_a, id_b) order (Prim)."""
-    pdf = pdf.drop_duplicates("id")
-    ids = pdf["id"].to_numpy(dtype=np.int64)
-    m = len(ids)
-    if m < 2:
-        return pd.DataFrame({"id_a": [], "id_b": [], "distance": []}).astype(
-            {"id_a": "int64", "id_b": "int64", "distance": "float64"}
-        )
-    xs = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-    in_tree = np.zeros(m, dtype=bool)
-    best_d = np.full(m, np.inf)
-    best_lo = np.full(m, np.iinfo(np.int64).max, dtype=np.int64)
-    best_hi = np.full(m, np.iinfo(np.int64).max, dtype=np.int64)
-    best_from = np.full(m, -1, dtype=np.int64)
-    out_a, out_b, out_d = [], [], []
-    current = int(np.argmin(ids))
-    for _ in range(m - 1):
-        in_tree[current] = True
-        diff = xs - xs[current]
-        d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-        lo = np.minimum(ids, ids[current])
-        hi = np.maximum(ids, ids[current])
-        better = (~in_tree) & (
-            (d < best_d) | ((d == best_d) & ((lo < best_lo) | ((lo == best_lo) & (hi < best_hi))))
-        )
-        best_d = np.where(better, d, best_d)
-        best_lo = np.where(better, lo, best_lo)
-        best_hi = np.where(better, hi, best_hi)
-        best_from = np.where(better, current, best_from)
-        candidates = np.flatnonzero(~in_tree)
-        order = np.lexsort((best_hi[candidates], best_lo[candidates], best_d[candidates]))
-        nxt = int(candidates[order[0]])
-        out_a.append(int(best_lo[nxt]))
-        out_b.append(int(best_hi[nxt]))
-        out_d.append(float(best_d[nxt]))
-        current = nxt
-    return pd.DataFrame({"id_a": out_a, "id_b": out_b, "distance": out_d})
-
-
-def candidate_edges(points: DataFrame, id_col: str = "point_id", vec: str = "vec",
-                    block_size: int = BLOCK_SIZE) -> tuple[DataFrame, int]:
-    """Union of the block pairs' spanning trees: O(n x blocks) edges containing the
-    global minimum spanning tree. Also returns the number of blocks."""
-    n = points.count()
-    blocks = block_count(n, block_size)
-    spread = _blocked(points, blocks, id_col, vec, [])
-
-    def tree_of_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree = _block_pair_mst(pdf[["id", "vec"]])
-        tree.insert(0, "hi", pdf["hi"].iloc[0] if len(pdf) else 0)
-        tree.insert(0, "lo", pdf["lo"].iloc[0] if len(pdf) else 0)
-        return tree.astype({"lo": "int64", "hi": "int64"})
-
-    edges = spread.groupBy("lo", "hi").applyInPandas(tree_of_pair, "lo bigint, hi bigint, " + EDGE_SCHEMA)
-    return edges, blocks
+    pts = _named(points, id_col, vec)
+    twins = pts.groupBy("vec").agg(F.min("id").alias("id_a"), F.count("*").alias("n")).where(F.col("n") > 1)
+    # The second smallest id of each group: the smallest one above the first.
+    second = pts.join(twins, "vec").where(F.col("id") > F.col("id_a")).groupBy("id_a").agg(F.min("id").alias("id_b"))
+    twin = second.agg(F.min(F.struct("id_b", "id_a")).alias("best")).first()["best"]
+    if twin is not None:
+        return points.sparkSession.createDataFrame([(twin["id_a"], twin["id_b"], 0.0)], EDGE_SCHEMA)
+    cells, dims, single = _in_cells(pts, cell_rows, one_cell)
+    if dims == 0:
+        return points.sparkSession.createDataFrame([], EDGE_SCHEMA)
+
+    def nearest(cell: pd.DataFrame) -> pd.DataFrame:
+        found, _ = _nearest_others(np.stack(cell["vec"].to_numpy()), np.arange(len(cell)))
+        return pd.DataFrame({"distance": [found.min()]})
+
+    reach = cells.groupBy("cell").applyInPandas(nearest, "distance double").agg(F.min("distance")).first()[0]
+    best = _pairs_in_reach(cells, dims, single, reach).agg(F.min(F.struct("distance", "id_b", "id_a")).alias("best"))
+    return best.where(F.col("best").isNotNull()).select("best.id_a", "best.id_b", "best.distance")
+
+
+def _nearest_others(vecs: np.ndarray, components: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the distance to the nearest one of another component, and the first such point."""
+    found, at = np.full(len(vecs), np.inf), np.zeros(len(vecs), np.int64)
+    for start in range(0, len(vecs), 512):
+        part = slice(start, start + 512)
+        apart = S.distances(vecs[part], vecs)
+        apart[components[part, None] == components] = np.inf
+        at[part] = apart.argmin(axis=1)
+        found[part] = apart[np.arange(len(apart)), at[part]]
+    return found, at
+
+
+def local_tree(ids: np.ndarray, vecs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The minimum spanning tree of a few points (Prim): places of both ends, and lengths, shortest first.
+
+    ``ids`` ascend, so that among equal distances the smaller ids win.
+    """
+    n = len(ids)
+    outside = np.ones(n, bool)
+    nearest, length = np.zeros(n, np.int64), np.full(n, np.inf)
+    ends, current = np.zeros((max(n - 1, 0), 2), np.int64), 0
+    lengths = np.zeros(max(n - 1, 0))
+    places = np.arange(n)
+    for step in range(n - 1):
+        outside[current] = False
+        apart = S.distances(vecs[current : current + 1], vecs)[0]
+        # Of two equally near points the one that makes the smaller pair of ids is the smaller one.
+        closer = outside & ((apart < length) | ((apart == length) & (current < nearest)))
+        nearest[closer], length[closer] = current, apart[closer]
+        left = places[outside]
+        tied = left[length[left] == length[left].min()]
+        low, high = np.minimum(tied, nearest[tied]), np.maximum(tied, nearest[tied])
+        current = int(tied[np.lexsort((high, low))[0]])
+        ends[step] = sorted((current, nearest[current]))
+        lengths[step] = length[current]
+    order = np.lexsort((ends[:, 1], ends[:, 0], lengths))
+    return ends[order, 0], ends[order, 1], lengths[order]
+
+
+def _settled(cell: pd.DataFrame, names: np.ndarray, lows: np.ndarray, highs: np.ndarray, longest: float) -> pd.DataFrame:
+    """The cell's points with their components, and the tree edges that no point outside can change.
+
+    The cell's own tree is built up from its shortest edge. An edge is final if it is the lightest
+    one of a component all of whose points lie nearer to the edge's end than to any other cell.
+    """
+    cell = cell.sort_values("id", ignore_index=True)
+    ids, vecs = cell["id"].to_numpy(), np.stack(cell["vec"].to_numpy())
+    first, second, lengths = local_tree(ids, vecs)
+    outer = np.full(len(ids), np.inf)
+    if len(lengths):
+        gaps = S.box_gaps(vecs.min(axis=0), vecs.max(axis=0), lows, highs)
+        for other in np.flatnonzero((gaps <= lengths[-1]) & (names != cell["cell"][0])):
+            outer = np.minimum(outer, S.box_gaps(lows[other], highs[other], vecs, vecs))
+    root, passed_over = list(range(len(ids))), [False] * len(ids)
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    kept = []
+    for a, b, length in zip(first.tolist(), second.tolist(), lengths.tolist()):
+        if length > longest:
+            break
+        low, high = sorted((find(a), find(b)))
+        if any(outer[c] > length and not passed_over[c] for c in (low, high)):
+            root[high] = low
+            outer[low] = min(outer[low], outer[high])
+            passed_over[low] = passed_over[low] or passed_over[high]
+            kept.append((ids[a], ids[b], length))
+        else:
+            passed_over[low] = passed_over[high] = True
+    cell["component"] = ids[[find(x) for x in range(len(ids))]]
+    # A cell has fewer edges than points: each one travels in the row of some point.
+    edges = pd.DataFrame(kept, columns=["id_a", "id_b", "distance"]).astype({"id_a": "Int64", "id_b": "Int64", "distance": "float64"})
+    return cell.join(edges)
+
+
+def _lightest_links(component: np.ndarray, other: np.ndarray, ids: np.ndarray, to: np.ndarray, distance: np.ndarray) -> S.Members:
+    """Of links between points of two components each, the lightest one of each first component."""
+    low, high = np.minimum(ids, to), np.maximum(ids, to)
+    order = np.lexsort((high, low, distance))
+    order = order[np.isfinite(distance[order])]
+    best = order[np.unique(component[order], return_index=True)[1]]
+    return {"component": component[best], "other": other[best], "id_a": low[best], "id_b": high[best], "distance": distance[best]}
+
+
+def _links(cell: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
+    """The lightest edge from each component in a cell to others in it; from a cell of one component, one to another cell's sample."""
+    cell = cell.sort_values("id", ignore_index=True)
+    ids, own, vecs = cell["id"].to_numpy(), cell["component"].to_numpy(), np.stack(cell["vec"].to_numpy())
+    if (own != own[0]).any():
+        lengths, at = _nearest_others(vecs, own)
+        return pd.DataFrame(_lightest_links(own, own[at], ids, ids[at], lengths))
+    foreign = samples[samples["component"] != own[0]]
+    n = len(foreign)
+    apart = S.distances(vecs[:1], np.stack(foreign["vec"].to_numpy()))[0] if n else np.zeros(0)
+    return pd.DataFrame(_lightest_links(own[:1].repeat(n), foreign["component"].to_numpy(), ids[:1].repeat(n), foreign["id"].to_numpy(), apart))
+
+
+def _links_between(some: S.Members, others: S.Members) -> S.Members:
+    """The lightest edge from each component in one cell to others in another cell, for points that can reach it."""
+    box = others["vec"].min(axis=0), others["vec"].max(axis=0)
+    able = S.box_gaps(*box, some["vec"], some["vec"]) <= some["reach"]
+    some = {name: values[able] for name, values in some.items()}
+    apart = S.distances(some["vec"], others["vec"])
+    apart[some["component"][:, None] == others["component"]] = np.inf
+    at = apart.argmin(axis=1)
+    return _lightest_links(some["component"], others["component"][at], some["id"], others["id"][at], apart[np.arange(len(at)), at])
 
 
 def _resolve_pointers(best: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -246,58 +233,87 @@ def _resolve_pointers(best: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.coalesce(F.col("b.p"), F.col("a.p")) != F.col("a.p")).alias("moved"),
         ).checkpoint(eager=True)
         ptr = nxt.select("c", "p")
-        if nxt.where("moved").limit(1).count() == 0:
+        if nxt.where("moved").isEmpty():
             break
+    else:
+        raise RuntimeError(f"pointers not resolved after {max_rounds} rounds")
     return ptr.select("c", F.col("p").alias("root"))
 
 
-def minimum_spanning_tree(points: DataFrame, id_col: str = "point_id", vec: str = "vec",
-                          block_size: int = BLOCK_SIZE, max_rounds: int = 64) -> DataFrame:
+
+def _lightest(links: DataFrame) -> DataFrame:
+    """One edge for each component."""
+    best = links.groupBy("component").agg(F.min(F.struct("distance", "id_a", "id_b", "other")).alias("best"))
+    return best.select("component", "best.*")
+
+
+def _forest(dims: int, cells: DataFrame, longest: float) -> DataFrame:
+    """Spanning edges of distinct points in many cells."""
+    boxes = S.cell_boxes(cells, dims).checkpoint()
+    known = boxes.toPandas()
+    arrays = known["cell"].to_numpy(), np.stack(known["low"].to_numpy()), np.stack(known["high"].to_numpy())
+    schema = "id bigint, vec array<double>, cell string, component bigint, " + EDGE_SCHEMA
+    settled = cells.select("id", "vec", "cell").groupBy("cell").applyInPandas(lambda cell: _settled(cell, *arrays, longest), schema).checkpoint()
+    edges = settled.where(F.col("id_a").isNotNull()).select("id_a", "id_b", "distance")
+    points = settled.select("id", "vec", "cell", "component")
+    while True:
+        ends = [F.min("component").alias("lowest"), F.max("component").alias("highest"), F.min(F.struct("id", "vec", "component")).alias("sample")]
+        state = points.groupBy("cell").agg(*ends)
+        owner = F.when(F.col("lowest") == F.col("highest"), F.col("lowest")).otherwise(S.NOBODY)
+        state = state.join(boxes.select("cell", "low", "high"), "cell").select("cell", "low", "high", owner.alias("owner"), "sample.*").checkpoint()
+        known = state.toPandas()
+        if known["owner"].nunique() == 1 and known["owner"][0] != S.NOBODY:
+            return edges
+        samples = known[["id", "vec", "component"]]
+        links = points.groupBy("cell").applyInPandas(lambda cell: _links(cell, samples), LINK_SCHEMA)
+        links = _lightest(links.where(F.col("distance") <= longest)).checkpoint()
+        reach = F.coalesce("distance", F.lit(longest)).alias("reach")
+        reaching = points.join(links.select("component", "distance"), "component", "left").select("cell", "id", "vec", "component", reach)
+        asked = state.join(reaching.groupBy("cell").agg(F.max("reach").alias("reach")), "cell")
+        near = S.near_cells(asked, known).where(F.col("cell") != F.col("near"))
+        found = S.compared(near, S.packed(reaching, "component", "reach"), _links_between, LINK_SCHEMA).where(F.col("distance") <= longest)
+        chosen = _lightest(links.unionByName(found)).checkpoint()
+        if chosen.isEmpty():
+            return edges
+        edges = edges.unionByName(chosen.select("id_a", "id_b", "distance").distinct())
+        roots = _resolve_pointers(chosen.withColumnRenamed("component", "c")).withColumnRenamed("c", "component")
+        points = points.join(roots, "component", "left").select("id", "vec", "cell", F.coalesce("root", "component").alias("component")).checkpoint()
+
+
+def minimum_spanning_tree(
+    points: DataFrame,
+    id_col: str = "point_id",
+    vec: str = "vec",
+    longest: float = ANYWHERE,
+    cell_rows: int = S.CELL_ROWS,
+    one_task: int = 20_000,
+) -> DataFrame:
     """The n - 1 edges (id_a < id_b, distance) of the Euclidean minimum spanning tree.
 
-    With at most two blocks one block pair holds every point, and its tree is the
-    answer. Otherwise Borůvka rounds run on the candidate edges: every component takes
-    its lightest outgoing edge (a grouped minimum of the total order), the chosen
-    edges join the tree, and components are merged by pointer jumping.
+    With ``longest``, only its edges of up to that length: a forest. Points of equal coordinates
+    are linked to the one of the smallest id, and only that one takes part in the search. Up to
+    ``one_task`` places are linked by a single task, which takes about a second.
     """
+    pts = _named(points, id_col, vec)
     checkpoint_base(points.sparkSession)
-    candidates, blocks = candidate_edges(points, id_col, vec, block_size)
-    if blocks <= 2:
-        whole = candidates.where((F.col("lo") == 0) & (F.col("hi") == blocks - 1))
-        return whole.select("id_a", "id_b", "distance").checkpoint(eager=True)
-    edges = candidates.select("id_a", "id_b", "distance").distinct().checkpoint(eager=True)
-    comp = points.select(F.col(id_col).alias("vertex"), F.col(id_col).alias("component"))
-    chosen_rounds = []
-    for _ in range(max_rounds):
-        labelled = (
-            edges.join(comp.select(F.col("vertex").alias("id_a"), F.col("component").alias("ca")), "id_a")
-            .join(comp.select(F.col("vertex").alias("id_b"), F.col("component").alias("cb")), "id_b")
-            .where(F.col("ca") != F.col("cb"))
-        ).checkpoint(eager=True)
-        if labelled.limit(1).count() == 0:
-            break
-        key = F.struct("distance", "id_a", "id_b")
-        sides = labelled.select(F.col("ca").alias("c"), key.alias("k"), F.col("cb").alias("other")).unionByName(
-            labelled.select(F.col("cb").alias("c"), key.alias("k"), F.col("ca").alias("other"))
-        )
-        best = sides.groupBy("c").agg(F.min(F.struct("k", "other")).alias("s")).select(
-            "c", F.col("s.k.id_a").alias("id_a"), F.col("s.k.id_b").alias("id_b"),
-            F.col("s.k.distance").alias("distance"), F.col("s.other").alias("other"),
-        ).checkpoint(eager=True)
-        chosen_rounds.append(best.select("id_a", "id_b", "distance"))
-        roots = _resolve_pointers(best)
-        comp = (
-            comp.join(roots.withColumnRenamed("c", "component"), "component", "left")
-            .select("vertex", F.coalesce(F.col("root"), F.col("component")).alias("component"))
-            .checkpoint(eager=True)
-        )
-        edges = labelled.select("id_a", "id_b", "distance")
-    if not chosen_rounds:
-        return points.sparkSession.createDataFrame([], EDGE_SCHEMA)
-    tree = chosen_rounds[0]
-    for more in chosen_rounds[1:]:
-        tree = tree.unionByName(more)
-    return tree.distinct()
+    places = pts.groupBy("vec").agg(F.min("id").alias("first"), F.count("*").alias("n")).checkpoint()
+    # The second key keeps the join from taking over the grouping, so that a hot place can be split.
+    repeated = places.where(F.col("n") > 1).withColumn("zero", F.pmod("first", F.lit(1)))
+    twins = pts.withColumn("zero", F.pmod("id", F.lit(1))).join(repeated, ["vec", "zero"]).where(F.col("id") > F.col("first"))
+    twins = twins.select(F.col("first").alias("id_a"), F.col("id").alias("id_b"), F.lit(0.0).alias("distance"))
+    places = places.select(F.col("first").alias("id"), "vec")
+    if places.count() > one_task:
+        cells, dims, _ = _in_cells(places, cell_rows)
+        return _forest(dims, cells, longest).unionByName(twins).checkpoint()
+
+    def tree(points: pd.DataFrame) -> pd.DataFrame:
+        points = points.sort_values("id")
+        ids = points["id"].to_numpy()
+        first, second, lengths = local_tree(ids, np.stack(points["vec"].to_numpy()))
+        kept = lengths <= longest
+        return pd.DataFrame({"id_a": ids[first[kept]], "id_b": ids[second[kept]], "distance": lengths[kept]})
+
+    return places.withColumn("cell", F.lit("")).groupBy("cell").applyInPandas(tree, EDGE_SCHEMA).unionByName(twins).checkpoint()
 
 
 def number_merges(tree: DataFrame) -> DataFrame:
@@ -306,41 +322,48 @@ def number_merges(tree: DataFrame) -> DataFrame:
     return ranked.select((F.col("step") + 1).alias("step"), "id_a", "id_b", "distance")
 
 
-def cluster_distances(points: DataFrame, cluster_col: str, id_col: str = "point_id", vec: str = "vec",
-                      block_size: int = BLOCK_SIZE) -> DataFrame:
+def cluster_distances(points: DataFrame, cluster_col: str, id_col: str = "point_id", vec: str = "vec", cell_rows: int = S.CELL_ROWS) -> DataFrame:
     """(cluster_a < cluster_b, distance): smallest member-to-member distance per cluster pair.
 
-    Each block pair computes its points' distances in vectorised chunks and returns
-    only its per-(cluster_a, cluster_b) minima; a final grouped minimum combines them.
+    Branch and bound over cells that never mix clusters: one sample point of each cell gives upper
+    bounds for all cluster pairs, and only cells whose boxes lie within their pair's bound are compared.
     """
-    n = points.count()
-    blocks = block_count(n, block_size)
-    spread = _blocked(points, blocks, id_col, vec, [F.col(cluster_col).cast("bigint").alias("cluster")])
-
-    def minima(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates("id")
-        xs = np.stack(pdf["vec"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
-        cl = pdf["cluster"].to_numpy(dtype=np.int64)
-        members = {int(c): np.flatnonzero(cl == c) for c in np.unique(cl)}
-        best: dict[tuple[int, int], float] = {}
-        for i in range(len(pdf)):
-            diff = xs - xs[i]
-            d = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-            own = int(cl[i])
-            for c, idx in members.items():
-                if c <= own:
-                    continue
-                dist = float(d[idx].min())
-                if dist < best.get((own, c), np.inf):
-                    best[(own, c)] = dist
-        return pd.DataFrame(
-            {"cluster_a": [k[0] for k in best], "cluster_b": [k[1] for k in best], "distance": list(best.values())}
-        ).astype({"cluster_a": "int64", "cluster_b": "int64", "distance": "float64"})
-
-    partial = spread.groupBy("lo", "hi").applyInPandas(
-        minima, "cluster_a bigint, cluster_b bigint, distance double"
-    )
-    return partial.groupBy("cluster_a", "cluster_b").agg(F.min("distance").alias("distance"))
+    checkpoint_base(points.sparkSession)
+    pts = _named(points, id_col, vec, F.col(cluster_col).cast("bigint").alias("cluster")).where(F.col("cluster").isNotNull())
+    dims = S.dimensions(pts)
+    if dims == 0:
+        return points.sparkSession.createDataFrame([], "cluster_a bigint, cluster_b bigint, distance double")
+    cells = S.with_cells(pts, dims, S.cell_rows(pts.count(), dims, cell_rows), F.col("cluster"))
+    owner = F.substring_index("cell", "/", 1).cast("bigint").alias("cluster")
+    boxes = S.cell_boxes(cells, dims).select("cell", "low", "high", F.col("sample.vec").alias("vec"), owner).checkpoint()
+    known = boxes.toPandas()
+    names, clusters = known["cell"].to_numpy(), known["cluster"].to_numpy()
+    lows, highs, samples = (np.stack(known[name].to_numpy()) for name in ("low", "high", "vec"))
+
+    def bound(frames):
+        for frame in frames:
+            for own, vec in zip(frame["cluster"], frame["vec"]):
+                above = clusters > own
+                apart = pd.Series(S.distances(vec[None], samples[above])[0]).groupby(clusters[above]).min()
+                yield pd.DataFrame({"cluster": own, "to": apart.index, "reach": apart.to_numpy()})
+
+    def near(frames):
+        for frame in frames:
+            for cell, low, high, reaches in zip(frame["cell"], frame["low"], frame["high"], frame["reaches"]):
+                reach = pd.Series({r["to"]: r["reach"] for r in reaches}).reindex(clusters).to_numpy()
+                found = np.flatnonzero(S.box_gaps(low, high, lows, highs) <= reach)
+                yield pd.DataFrame({"cell": cell, "near": names[found]})
+
+    def nearest(some: S.Members, others: S.Members) -> S.Members:
+        return {"cluster_a": some["cluster"][:1], "cluster_b": others["cluster"][:1], "distance": S.distances(some["vec"], others["vec"]).min(keepdims=True)[0]}
+
+    bounds = boxes.select("cluster", "vec").mapInPandas(bound, "cluster bigint, to bigint, reach double")
+    bounds = bounds.groupBy("cluster", "to").agg(F.min("reach").alias("reach"))
+    bounds = bounds.groupBy("cluster").agg(F.collect_list(F.struct("to", "reach")).alias("reaches"))
+    asked = boxes.join(bounds, "cluster").select("cell", "low", "high", "reaches")
+    pairs = asked.mapInPandas(near, "cell string, near string")
+    found = S.compared(pairs, S.packed(cells, "cluster"), nearest, "cluster_a bigint, cluster_b bigint, distance double")
+    return found.groupBy("cluster_a", "cluster_b").agg(F.min("distance").alias("distance"))
 
 
 def clusters_from_edges(points: DataFrame, edges: DataFrame, id_col: str = "point_id") -> DataFrame:

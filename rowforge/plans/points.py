@@ -96,11 +96,11 @@ def single_linkage_merges(spark: SparkSession, data_dir: str, out_dir: str | Non
 def linkage_clusters_at_distance(spark: SparkSession, data_dir: str, max_distance: float = 2.0) -> DataFrame:
     """Each point's cluster after every merge at or below ``max_distance``.
 
-    Connected components of the pairs within the distance (a grid join), named by
+    Connected components of the spanning tree's edges up to that distance, named by
     their smallest point id.
     """
     points = _points(spark, data_dir)
-    return L.clusters_from_edges(points, L.pairs_within(points, max_distance))
+    return L.clusters_from_edges(points, L.minimum_spanning_tree(points, longest=max_distance))
 
 
 def hierarchical_segments(spark: SparkSession, data_dir: str, k: int = 12, out_dir: str | None = None) -> DataFrame:

@@ -3,11 +3,13 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowforge.operators import linkage as L
+from rowforge.operators import spatial as S
 from rowforge.operators.graph import connected_components
 
-SIX = [(1, [1.0, 1.0]), (2, [1.15, 1.15]), (3, [2.0, 2.0]), (4, [2.02, 2.04]), (5, [8.8, 8.8]), (6, [8.9, 8.0])]
+SIX = [(1, [0.0, 0.0]), (2, [0.0, 3.0]), (3, [4.0, 3.0]), (4, [4.0, 5.0]), (5, [12.0, 5.0]), (6, [12.0, 6.0])]
 
 
 def points_frame(spark, rows):
@@ -51,16 +53,16 @@ def random_points(seed, n=120, dims=3):
 
 
 def test_six_point_merges(spark):
-    merges = L.number_merges(L.minimum_spanning_tree(points_frame(spark, SIX), block_size=4)).orderBy("step").collect()
+    merges = L.number_merges(L.minimum_spanning_tree(points_frame(spark, SIX), cell_rows=4, one_task=0)).orderBy("step").collect()
     assert [r.step for r in merges] == [1, 2, 3, 4, 5]
-    assert [round(r.distance, 6) for r in merges] == [0.044721, 0.212132, 0.806226, 1.202082, 9.102527]
-    assert [(r.id_a, r.id_b) for r in merges[:4]] == [(3, 4), (1, 2), (5, 6), (2, 3)]
+    assert [r.distance for r in merges] == [1.0, 2.0, 3.0, 4.0, 8.0]
+    assert [(r.id_a, r.id_b) for r in merges] == [(5, 6), (3, 4), (1, 2), (2, 3), (4, 5)]
 
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_spanning_tree_against_kruskal(spark, seed):
     rows = random_points(seed)
-    got = L.minimum_spanning_tree(points_frame(spark, rows), block_size=25).collect()
+    got = L.minimum_spanning_tree(points_frame(spark, rows), cell_rows=25, one_task=0).collect()
     want = kruskal(rows)
     assert len(got) == len(rows) - 1
     assert sorted(round(r.distance, 9) for r in got) == sorted(round(d, 9) for _, _, d in want)
@@ -71,7 +73,7 @@ def test_pairs_within_and_closest_pair(spark):
     rows = random_points(3, n=80)
     df = points_frame(spark, rows)
     for r in (0.0, 1.0, 2.5):
-        got = sorted((x.id_a, x.id_b) for x in L.pairs_within(df, r).collect())
+        got = sorted((x.id_a, x.id_b) for x in L.pairs_within(df, r, cell_rows=10, one_cell=100 * int(r == 2.5)).collect())
         want = sorted((a, b) for a, b, d in brute_pairs(rows) if d <= r)
         assert got == want
     best = L.closest_pair(df).first()
@@ -87,7 +89,7 @@ def test_pairs_within_and_closest_pair(spark):
 def test_cluster_distances_brute(spark):
     rows = random_points(4, n=60)
     df = points_frame(spark, rows).selectExpr("point_id", "vec", "cast(floor(vec[0] / 3) as bigint) as cluster")
-    got = {(r.cluster_a, r.cluster_b): r.distance for r in L.cluster_distances(df, "cluster", block_size=16).collect()}
+    got = {(r.cluster_a, r.cluster_b): r.distance for r in L.cluster_distances(df, "cluster", cell_rows=16).collect()}
     cl = {i: math.floor(v[0] / 3) for i, v in rows}
     want: dict = {}
     for a, b, d in brute_pairs(rows):
@@ -108,23 +110,54 @@ def test_connected_components_long_chain(spark):
 
 
 def test_segments_count(spark):
-    from pyspark.sql import functions as F
-
     rows = random_points(5, n=50)
     df = points_frame(spark, rows)
-    merges = L.number_merges(L.minimum_spanning_tree(df, block_size=20))
+    merges = L.number_merges(L.minimum_spanning_tree(df, cell_rows=20, one_task=0))
     for k in (1, 5, 50):
         kept = merges.where(F.col("step") <= len(rows) - k)
         seg = L.clusters_from_edges(df, kept)
         assert seg.select("cluster").distinct().count() == k
 
 
-def test_pairs_within_salts_crowded_cells(spark):
+def test_pairs_within_splits_crowded_regions(spark):
     # A crowded cell: 60 points packed near one spot plus a sparse remainder.
     rng = random.Random(9)
     rows = [(i, [rng.uniform(0, 0.3), rng.uniform(0, 0.3)]) for i in range(60)]
     rows += [(100 + i, [rng.uniform(0, 10), rng.uniform(0, 10)]) for i in range(40)]
     df = points_frame(spark, rows)
-    got = sorted((x.id_a, x.id_b) for x in L.pairs_within(df, 0.5, hot_cell_rows=7).collect())
+    got = sorted((x.id_a, x.id_b) for x in L.pairs_within(df, 0.5, cell_rows=7, one_cell=0).collect())
     want = sorted((a, b) for a, b, d in brute_pairs(rows) if d <= 0.5)
     assert got == want
+
+
+def test_closest_pair_in_many_dimensions_beside_an_outlier(spark):
+    rng = random.Random(11)
+    assert L.closest_pair(points_frame(spark, [(1, [0.0] * 100), (2, [1.0] * 100)])).first().distance == 10.0
+    rows = [(i, [rng.uniform(0, 1) for _ in range(100)]) for i in range(60)] + [(99, [1e9] * 100)]
+    want = min(brute_pairs(rows), key=lambda e: (e[2], e[1], e[0]))
+    for one_cell in (0, 1000):
+        best = L.closest_pair(points_frame(spark, rows), cell_rows=8, one_cell=one_cell).first()
+        assert (best.id_a, best.id_b) == want[:2] and best.distance == pytest.approx(want[2])
+
+
+def test_far_cells_never_meet(spark):
+    # Two made-up towns far apart, each of several cells.
+    rng = random.Random(12)
+    rows = [(i, [rng.gauss(1000 * (i % 2), 1), rng.gauss(0, 1)]) for i in range(400)]
+    cells = S.with_cells(points_frame(spark, rows).withColumnRenamed("point_id", "id"), 2, 20)
+    sizes = [r["count"] for r in cells.groupBy("cell").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 40
+    boxes = S.cell_boxes(cells, 2).withColumns({"reach": F.lit(5.0), "owner": F.lit(S.NOBODY)})
+    known = boxes.toPandas()
+    near = S.near_cells(boxes, known)
+    west = {cell: low[0] < 500 for cell, low in zip(known["cell"], known["low"])}
+    assert all(west[r["cell"]] == west[r["near"]] for r in near.collect())
+
+
+def test_dense_cluster_needs_few_links(spark):
+    rng = random.Random(13)
+    rows = [(i, [rng.uniform(0, 1), rng.uniform(0, 1)]) for i in range(300)] + [(300, [9.0, 9.0]), (301, [9.5, 9.0])]
+    links = L.minimum_spanning_tree(points_frame(spark, rows), longest=2.0)
+    assert links.count() == 300
+    found = {r.point_id: r.cluster for r in L.clusters_from_edges(points_frame(spark, rows), links).collect()}
+    assert found == {i: 0 if i < 300 else 300 for i in range(302)}
