@@ -36,6 +36,8 @@ BLOCK = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head title script style template noscript svg math iframe object canvas audio video".split())
+# What may stand in a head; anything else begins the body.
+HEAD_PARTS = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # What a start tag closes if it is open, up to the nearest element of the second set.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -47,6 +49,7 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
+UNFINISHED = re.compile("<[A-Za-z/!?]")
 P_ENDS = BLOCK - {"body", "html", "button", "td", "th", "tr", "tbody", "thead", "tfoot", "caption", "option", "legend", "summary"}
 
 
@@ -69,10 +72,20 @@ class BlockReader(HTMLParser):
 
     def read(self, html: str) -> list[Block]:
         self.feed(html)
+        if UNFINISHED.match(self.rawdata):  # a comment or tag that the page never ends is no text
+            self.rawdata = ""
         self.close()
         self._end_block()
         return self.blocks
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip markup like ``<![if !IE]>``: in HTML it is a comment up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
+
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._pop()
+
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
@@ -94,6 +107,8 @@ class BlockReader(HTMLParser):
                     return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self._leave_head()
         if tag in BLOCK:
             self._end_block()
         if tag in P_ENDS:
@@ -111,7 +126,9 @@ class BlockReader(HTMLParser):
         self.count[tag] = self.count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a closing slash means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # elsewhere a closing slash means nothing in HTML
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
@@ -122,6 +139,8 @@ class BlockReader(HTMLParser):
             self._pop()
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         _, path, unseen = self.open[-1] if self.open else ("", 0, False)
         if not unseen:
             if not self.pieces or not "".join(self.pieces[-1:]).strip():

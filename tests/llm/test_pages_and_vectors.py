@@ -61,3 +61,25 @@ def test_outer_elements_count_under_many_class_names():
     inner = "".join(f'<div class="{some}">' for some in names) + "Home"
     vectors = [html_text.Vectors().paths[html_text.BlockReader().read(outer + inner)[0].path] for outer in ("<footer>", "")]
     assert (vectors[0] > vectors[1]).any()
+
+
+def texts_of(page):
+    return [block.text for block in html_text.BlockReader().read(page)]
+
+
+def test_pages_with_odd_markup_keep_their_text():
+    # Made-up pages: what browsers show of them is the text "A" and then "B".
+    for page in (
+        "<p>A<![endif]--><![ endif]--><![foo[><p>B", "<p>A<![if !IE]><p>B<![endif]>", "<p>A<p>B<!-- never closed <p>C", '<p>A<p>B<div class="x',
+        "<html><head><title>T</title><p>A<p>B", "<head><meta charset=utf-8>A<p>B", "<p>A<svg/><p>B", "<p>A<math /><p>B", "<p>A<p>B<![CDATA[ x",
+    ):
+        assert texts_of(page) == ["A", "B"], page
+
+
+def test_damaged_pages_never_raise():
+    random = np.random.default_rng(9)
+    page = '<!DOCTYPE html><html><head><title>T</title></head><body><!-- c --><![if x]><p class="a b">Text &amp; more<br/><svg><g/></svg></p><script>x<y</script>'
+    marks = ["<", ">", "<!", "<![", "]]>", "--", "&#", '"', "<?", "</", "/>", "\0", "<!--", "&#xFFFFFFF;", "<script>", "<head>"]
+    for _ in range(3000):
+        cuts = sorted(random.integers(0, len(page), 4))
+        texts_of(page[: cuts[0]] + random.choice(marks) + page[cuts[1] : cuts[2]] + random.choice(marks) + page[cuts[3] :])
