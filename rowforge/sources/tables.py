@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowforge.session import list_folder
+
 # DDL text of each raw table, as the source exports deliver it.
 RAW_SCHEMAS: dict[str, str] = {
     "retail_lines": (
@@ -72,3 +74,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The Parquet files of table ``name``, loose or in folders: path below ``data_dir`` -> full path."""
+    found = {}
+    pending = [(entry, "") for entry in list_folder(spark, data_dir) if entry.startswith(name)]
+    while pending:
+        entry, folder = pending.pop()
+        if entry.startswith(("_", ".")):
+            continue
+        place = f"{folder}{entry}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{place}")
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+            pending += [(below, f"{place}/") for below in list_folder(spark, path.toString())]
+        elif entry.endswith(".parquet"):
+            found[place] = path.toString()
+    return dict(sorted(found.items()))

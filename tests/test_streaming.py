@@ -120,7 +120,7 @@ def test_merge_reads_only_touched_buckets(spark, landing):
     invoices = os.path.join(landing, "store", "invoices")
     for folder, _, files in os.walk(invoices):
         for name in files:
-            if "bucket=" in folder and f"bucket={bucket}{os.sep}" not in folder and name.endswith(".parquet"):
+            if os.path.basename(folder) not in ("invoices", f"bucket={bucket}") and name.endswith(".parquet"):
                 with open(os.path.join(folder, name), "wb") as broken:
                     broken.write(b"not a table")
                 crc = os.path.join(folder, f".{name}.crc")
@@ -141,6 +141,35 @@ def test_empty_batch_and_empty_store(spark, landing):
     assert store.table().count() == 0
 
 
+def test_growing_table_folder_is_merged_whole(spark, landing):
+    table = os.path.join(landing, "landing", "retail_lines.parquet")
+    os.mkdir(table)
+    data, store = os.path.join(landing, "landing"), f"{landing}/store"
+    seen = []
+    for n, rows in enumerate((FILE_A, FILE_B, FILE_C)):
+        land(spark, landing, f"retail_lines.parquet/part-{n}.parquet", rows)
+        seen += rows
+        for _ in range(2):
+            got = incremental.rfm_incremental_merge(spark, data, store_dir=store).collect()
+            assert sorted(tuple(r) for r in got) == batch_rfm(spark, seen)
+
+
+def test_many_small_merges_leave_few_runs(spark, landing):
+    store = incremental.RfmStore(spark, f"{landing}/store", runs_per_level=2)
+    rows = FILE_A + FILE_B + FILE_C
+    for n, row in enumerate(rows[:7]):
+        assert store.merge(spark.createDataFrame([row], RAW_SCHEMAS["retail_lines"]), f"batch {n}")
+    assert sorted(run["level"] for run in store.runs()) == [0, 1, 2]
+    # A compaction that stops before its state is complete leaves folders that nothing reads.
+    os.makedirs(f"{landing}/store/state/000000000999/_temporary")
+    os.makedirs(f"{landing}/store/invoices/run=stopped/bucket=1")
+    assert f"{landing}/store/invoices/run=stopped" in store.superseded()
+    assert store.merge(spark.createDataFrame(rows[7:], RAW_SCHEMAS["retail_lines"]), "rest")
+    assert sorted(tuple(r) for r in store.table().collect()) == batch_rfm(spark, rows)
+    assert [run["level"] for run in store.runs()] == [3]
+    assert store.merged_batches().count() == 8
+
+
 def test_incident_stream_scoring_equals_batch(spark, sf001):
     from pyspark.ml import PipelineModel
 
