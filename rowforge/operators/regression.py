@@ -1,10 +1,13 @@
-"""Linear regression on mixed numeric and category columns, and elastic net on one feature at a time."""
+"""Linear regression on mixed numeric and category columns, and elastic nets from the moments of one pass."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,3 +71,42 @@ def one_feature_elastic_net(
             F.when(dev_y > 0, 2 * w * r - w * w).alias("train_r2"),
         )
     )
+
+
+def elastic_net_grid(
+    df: DataFrame, label: str, features: list[str], settings: list[tuple[float, float]], most_sweeps: int = 10
+) -> DataFrame:
+    """Training fit of elastic nets with intercept: (reg_param, elastic_net_param, train_rmse, train_r2) for each setting.
+
+    All fits share the deviations and correlations of the columns, so the rows are read the
+    same number of times for one setting or a thousand. A fit is a coordinate descent over
+    standardised columns of at most ``most_sweeps`` sweeps. For each L1 share the settings are
+    fitted from the highest penalty to the lowest, each starting from the last one's result.
+    Columns must have no missing values. A constant feature is not used; with a constant label
+    errors are 0 and train_r2 is null.
+    """
+    columns = [*features, label]
+    spread = df.agg(*[F.when(F.max(c) > F.min(c), F.stddev_pop(c)).alias(f"dev{i}") for i, c in enumerate(columns)]).first()
+    deviations = np.array([d or 0.0 for d in spread])
+    used = [i for i in range(len(features)) if deviations[i] > 0]
+    vectors = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in columns])).alias("values"))
+    found = []
+    if deviations[-1] == 0 or not used:
+        found = [(reg, share, float(deviations[-1]), 0.0 if deviations[-1] else None) for reg, share in settings]
+        return df.sparkSession.createDataFrame(found, "reg_param double, elastic_net_param double, train_rmse double, train_r2 double")
+    related = Correlation.corr(vectors, "values").first()[0].toArray()
+    among, with_label = related[np.ix_(used, used)], related[used, -1]
+    for share in sorted({share for _, share in settings}):
+        weights = np.zeros(len(used))
+        for reg in sorted({reg for reg, own in settings if own == share}, reverse=True):
+            lasso, ridge = reg * share / deviations[-1], reg * (1 - share) / deviations[-1]
+            for _ in range(most_sweeps):
+                before = weights.copy()
+                for j in range(len(used)):
+                    free = with_label[j] - among[j] @ weights + weights[j]
+                    weights[j] = np.sign(free) * max(abs(free) - lasso, 0) / (1 + ridge)
+                if np.abs(weights - before).max() < 1e-9:
+                    break
+            unexplained = max(1 - 2 * weights @ with_label + weights @ among @ weights, 0.0)
+            found.append((reg, share, float(deviations[-1] * np.sqrt(unexplained)), float(1 - unexplained)))
+    return df.sparkSession.createDataFrame(found, "reg_param double, elastic_net_param double, train_rmse double, train_r2 double")

@@ -8,8 +8,6 @@ magnitudes, as the rate models expect.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,7 @@ from rowforge.functions.parsing import lenient_double, percent_value
 from rowforge.operators import profiling as P
 from rowforge.operators.cleaning import drop_missing
 from rowforge.operators.models import coefficients
-from rowforge.operators.regression import one_feature_elastic_net
+from rowforge.operators.regression import elastic_net_grid, one_feature_elastic_net
 from rowforge.operators.ranking import frequency_index
 from rowforge.operators.partitioning import join_dictionary, spread
 from rowforge.operators.sampling import keyed_poisson_sample, keyed_split, split_parts
@@ -236,32 +234,12 @@ def loan_rate_regression(
     return result
 
 
-def loan_elastic_net_grid(
-    spark: SparkSession, data_dir: str, seed: int = SEED, parallelism: int = 8
-) -> DataFrame:
-    """Training RMSE and R squared of elastic net over penalty 0.01..0.15 x L1 share 0.3..0.8.
-
-    The training rows are cached once and the 90 fits run concurrently as separate
-    Spark jobs; each fit solves from the normal equations, one pass over the rows.
-    """
+def loan_elastic_net_grid(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Training RMSE and R squared of elastic net over penalty 0.01..0.15 x L1 share 0.3..0.8."""
     numeric = numeric_table(spark, data_dir)
-    train, _ = split_parts(_assembled(numeric), "id", seed)
-    train = spread(train, "id").cache()
-    train.count()
-    grid = [(round(0.01 * i, 2), round(0.1 * j, 1)) for i in range(1, 16) for j in range(3, 9)]
-
-    def fit(setting):
-        reg, l1 = setting
-        model = LinearRegression(regParam=reg, elasticNetParam=l1, maxIter=10, solver="normal").fit(train)
-        s = model.summary
-        return (reg, l1, float(s.rootMeanSquaredError), float(s.r2))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(fit, grid))
-    train.unpersist()
-    return spark.createDataFrame(
-        rows, "reg_param double, elastic_net_param double, train_rmse double, train_r2 double"
-    )
+    train, _ = split_parts(numeric, "id", seed)
+    settings = [(round(0.01 * i, 2), round(0.1 * j, 1)) for i in range(1, 16) for j in range(3, 9)]
+    return elastic_net_grid(train, LABEL, feature_columns(numeric), settings)
 
 
 def score_loans(spark: SparkSession, numeric: DataFrame, model_path: str) -> DataFrame:

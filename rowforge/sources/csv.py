@@ -8,7 +8,7 @@ junk token turns a whole column into text; pass an explicit ``schema`` to avoid
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,3 +47,27 @@ def read_csv(
         whole = F.concat_ws("\u001f", *[F.col(f"`{c}`").cast("string") for c in df.columns])
         df = df.where(F.length(whole) >= 0)
     return df
+
+
+def quoted(value: Column) -> Column:
+    """A value as a CSV field: in double quotes, inner quotes doubled; null and empty text as an empty field."""
+    return F.when(value != "", F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise("")
+
+
+def read_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Every record of CSV files with a header row: text ``columns``, the exact ``record``, and its ``n_fields``.
+
+    Records with too few or too many fields are kept: missing columns are null, surplus
+    fields stand in ``record`` only. Values keep their blanks and quoted line breaks.
+    """
+    # Spark hands out the text of records that don't have as many fields as the schema. With two
+    # columns too many that is nearly every record; the rest are written anew from their values.
+    spare = ["_spare_1", "_spare_2"]
+    schema = ", ".join(f"`{name}` string" for name in [*columns, *spare, "record"])
+    reader = spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').option("lineSep", "\n")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    rows = reader.option("columnNameOfCorruptRecord", "record").option("columnPruning", False).csv(path)
+    record = F.coalesce("record", F.concat_ws(",", *[quoted(F.col(f"`{name}`")) for name in [*columns, *spare]]))
+    between_fields = F.regexp_replace(record, '"[^"]*+"', "")
+    n_fields = F.length(between_fields) - F.length(F.replace(between_fields, F.lit(","), F.lit(""))) + 1
+    return rows.select(*[F.col(f"`{name}`") for name in columns], record.alias("record"), n_fields.alias("n_fields"))

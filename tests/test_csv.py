@@ -51,3 +51,32 @@ def test_profiles_with_quoted_line_breaks(spark, tmp_path):
         (2, None, None, None, None, None, None, None, None),
     ]
     assert tuple(spark.read.parquet(str(tmp_path / "out/counts")).first()) == (3, 1)
+
+
+def test_damaged_records_keep_their_text(spark):
+    from rowforge.sources.csv import read_records
+
+    # Made-up records: a line break and a comma in quotes, fields missing, and one to three too many.
+    records = ['1,"x, ""y""\nz",c', "2,b", "3,b,c,d", '4,b,c,"d, d",e', "5,b,c,,", "6,b,c,d,e,f", '7," b ",']
+    found = {r["a"]: r for r in read_records(spark, write("a,b,c\n" + "\n".join(records) + "\n"), ["a", "b", "c"]).collect()}
+    assert [found[str(n)]["n_fields"] for n in range(1, 8)] == [3, 2, 4, 5, 5, 6, 3]
+    # A record of exactly two surplus fields is written anew, with its values in quotes.
+    assert [found[str(n)]["record"] for n in (1, 2, 3, 6, 7)] == [records[n - 1] for n in (1, 2, 3, 6, 7)]
+    assert (found["4"]["record"], found["5"]["record"]) == ('"4","b","c","d, d","e"', '"5","b","c",,')
+    assert found["1"]["b"] == 'x, "y"\nz' and found["7"]["b"] == " b " and found["2"]["c"] is None
+
+
+def test_column_types_despite_junk(spark):
+    from rowforge.operators.column_types import column_types, misfitting_values, with_types
+
+    rows = [(str(n), f" {n}.5", "1", None, "t") for n in range(19)] + [("n/a", "", "99999999999999999999", " ", "7")]
+    table = spark.createDataFrame(rows, "a string, b string, c string, d string, `e.f` string")
+    found = {r["column_name"]: tuple(r)[1:] for r in column_types(table).collect()}
+    assert found == {
+        "a": (20, 19, 19, "string", "bigint", 1), "b": (19, 19, 0, "double", "double", 0), "c": (20, 20, 19, "double", "double", 0),
+        "d": (0, 0, 0, "string", "string", 0), "e.f": (20, 1, 1, "string", "string", 0),
+    }
+    types = {name: row[4] for name, row in found.items()}
+    assert with_types(table, types).where("a is null").first()[1:] == (None, 1e20, " ", "7")
+    assert [tuple(r) for r in misfitting_values(table, types).collect()] == [("a", "n/a", 1)]
+    assert {r["strict_type"] for r in column_types(table.limit(0)).collect()} == {"string"}

@@ -1,5 +1,6 @@
 """Regressions on mixed columns and on one feature at a time."""
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.evaluation import regression_metrics
 from rowforge.operators.profiling import correlation_matrix
-from rowforge.operators.regression import fit_mixed_regression, one_feature_elastic_net
+from rowforge.operators.regression import elastic_net_grid, fit_mixed_regression, one_feature_elastic_net
 from rowforge.plans import medical
 
 
@@ -52,3 +53,18 @@ def test_medical_charges_regression(spark, sf001):
     got = medical.medical_charges_regression(spark, sf001)
     assert regression_metrics(got).first()["r2"] >= 0.5
     assert got.select(F.count_distinct("member_id") == F.count("*")).first()[0]
+
+
+def test_grid_matches_direct_fits(spark):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(400, 4)) * [1, 10, 0.1, 5]
+    x[:, 3] += x[:, 1] * 0.4
+    y = x @ [2, 0.3, 0, -0.5] + random.normal(size=400)
+    df = spark.createDataFrame([(*map(float, row), 7.0, float(label)) for row, label in zip(x, y)], "a double, b double, c double, d double, same double, y double")
+    settings = [(reg, share) for reg in (0.01, 0.1, 1.0) for share in (0.0, 0.3, 1.0)]
+    found = {(r[0], r[1]): (r[2], r[3]) for r in elastic_net_grid(df, "y", ["a", "b", "c", "d", "same"], settings).collect()}
+    vectors = VectorAssembler(inputCols=["a", "b", "c", "d", "same"], outputCol="features").transform(df)
+    assert len(found) == 9
+    for reg, share in settings:
+        direct = LinearRegression(labelCol="y", regParam=reg, elasticNetParam=share, maxIter=200, tol=1e-12).fit(vectors).summary
+        assert found[reg, share] == (pytest.approx(direct.rootMeanSquaredError, rel=1e-4), pytest.approx(direct.r2, rel=1e-4))
