@@ -115,7 +115,10 @@ def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], url_column: str = "url
         .groupBy("address")
         .agg(F.max(rank).alias("best"))
     )
-    judged = located.withColumn("address", F.concat("host", "path")).join(hits, "address", "left")
+    # The second key, always 0, makes the join deal out both sides anew; only then are the many rows
+    # of one address, such as those without a URL, split over several tasks.
+    judged = located.withColumn("address", F.concat("host", "path")).withColumn("zero", F.pmod(F.length("address"), F.lit(1)))
+    judged = judged.join(hits.withColumn("zero", F.pmod(F.length("address"), F.lit(1))), ["address", "zero"], "left")
     return with_results(
         judged,
         "row",
