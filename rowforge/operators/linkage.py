@@ -22,6 +22,7 @@ from rowforge.operators import spatial as S
 from rowforge.operators.graph import connected_components
 from rowforge.operators.ranking import with_row_index
 from rowforge.session import checkpoint_base
+from rowforge.sources.store import written
 
 EDGE_SCHEMA = "id_a bigint, id_b bigint, distance double"
 LINK_SCHEMA = "component bigint, other bigint, " + EDGE_SCHEMA
@@ -214,6 +215,10 @@ def _links_between(some: S.Members, others: S.Members) -> S.Members:
     return _lightest_links(some["component"], others["component"][at], some["id"], others["id"][at], apart[np.arange(len(at)), at])
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    return written(rows, "spanning_tree")
+
+
 def _resolve_pointers(best: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(c, root) for Borůvka's choice table by pointer jumping.
 
@@ -224,14 +229,14 @@ def _resolve_pointers(best: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     ptr = best.select("c", F.col("other").alias("p"))
     back = ptr.select(F.col("c").alias("p"), F.col("p").alias("pp"))
-    ptr = ptr.join(back, "p", "left").select(
+    ptr = _kept(ptr.join(back, "p", "left").select(
         "c", F.when((F.col("pp") == F.col("c")) & (F.col("c") < F.col("p")), F.col("c")).otherwise(F.col("p")).alias("p")
-    ).checkpoint(eager=True)
+    ))
     for _ in range(max_rounds):
-        nxt = ptr.alias("a").join(ptr.alias("b"), F.col("a.p") == F.col("b.c"), "left").select(
+        nxt = _kept(ptr.alias("a").join(ptr.alias("b"), F.col("a.p") == F.col("b.c"), "left").select(
             F.col("a.c").alias("c"), F.coalesce(F.col("b.p"), F.col("a.p")).alias("p"),
             (F.coalesce(F.col("b.p"), F.col("a.p")) != F.col("a.p")).alias("moved"),
-        ).checkpoint(eager=True)
+        ))
         ptr = nxt.select("c", "p")
         if nxt.where("moved").isEmpty():
             break
@@ -249,35 +254,36 @@ def _lightest(links: DataFrame) -> DataFrame:
 
 def _forest(dims: int, cells: DataFrame, longest: float) -> DataFrame:
     """Spanning edges of distinct points in many cells."""
-    boxes = S.cell_boxes(cells, dims).checkpoint()
+    boxes = _kept(S.cell_boxes(cells, dims))
     known = boxes.toPandas()
     arrays = known["cell"].to_numpy(), np.stack(known["low"].to_numpy()), np.stack(known["high"].to_numpy())
     schema = "id bigint, vec array<double>, cell string, component bigint, " + EDGE_SCHEMA
-    settled = cells.select("id", "vec", "cell").groupBy("cell").applyInPandas(lambda cell: _settled(cell, *arrays, longest), schema).checkpoint()
+    settled = _kept(cells.select("id", "vec", "cell").groupBy("cell").applyInPandas(lambda cell: _settled(cell, *arrays, longest), schema))
     edges = settled.where(F.col("id_a").isNotNull()).select("id_a", "id_b", "distance")
     points = settled.select("id", "vec", "cell", "component")
     while True:
         ends = [F.min("component").alias("lowest"), F.max("component").alias("highest"), F.min(F.struct("id", "vec", "component")).alias("sample")]
         state = points.groupBy("cell").agg(*ends)
         owner = F.when(F.col("lowest") == F.col("highest"), F.col("lowest")).otherwise(S.NOBODY)
-        state = state.join(boxes.select("cell", "low", "high"), "cell").select("cell", "low", "high", owner.alias("owner"), "sample.*").checkpoint()
+        state = _kept(state.join(boxes.select("cell", "low", "high"), "cell").select("cell", "low", "high", owner.alias("owner"), "sample.*"))
         known = state.toPandas()
         if known["owner"].nunique() == 1 and known["owner"][0] != S.NOBODY:
             return edges
         samples = known[["id", "vec", "component"]]
         links = points.groupBy("cell").applyInPandas(lambda cell: _links(cell, samples), LINK_SCHEMA)
-        links = _lightest(links.where(F.col("distance") <= longest)).checkpoint()
+        links = _kept(_lightest(links.where(F.col("distance") <= longest)))
         reach = F.coalesce("distance", F.lit(longest)).alias("reach")
         reaching = points.join(links.select("component", "distance"), "component", "left").select("cell", "id", "vec", "component", reach)
         asked = state.join(reaching.groupBy("cell").agg(F.max("reach").alias("reach")), "cell")
         near = S.near_cells(asked, known).where(F.col("cell") != F.col("near"))
         found = S.compared(near, S.packed(reaching, "component", "reach"), _links_between, LINK_SCHEMA).where(F.col("distance") <= longest)
-        chosen = _lightest(links.unionByName(found)).checkpoint()
+        chosen = _kept(_lightest(links.unionByName(found)))
         if chosen.isEmpty():
             return edges
         edges = edges.unionByName(chosen.select("id_a", "id_b", "distance").distinct())
         roots = _resolve_pointers(chosen.withColumnRenamed("component", "c")).withColumnRenamed("c", "component")
-        points = points.join(roots, "component", "left").select("id", "vec", "cell", F.coalesce("root", "component").alias("component")).checkpoint()
+        points = points.join(roots, "component", "left").select("id", "vec", "cell", F.coalesce("root", "component").alias("component"))
+        points = _kept(points)
 
 
 def minimum_spanning_tree(
@@ -286,7 +292,7 @@ def minimum_spanning_tree(
     vec: str = "vec",
     longest: float = ANYWHERE,
     cell_rows: int = S.CELL_ROWS,
-    one_task: int = 20_000,
+    one_task: int = 5000,
 ) -> DataFrame:
     """The n - 1 edges (id_a < id_b, distance) of the Euclidean minimum spanning tree.
 
