@@ -26,6 +26,7 @@ LEVELS = [f"level{n}" for n in range(len(RADII))]
 MOST = 2048  # vectors in a cell or a part of it
 MOST_CENTRES = 1024
 SLACK = 1e-4  # distances between nodes are computed in single precision, covering radii in double
+ROUNDING = 1e-7  # of differences between squared distances
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -141,8 +142,9 @@ def _links(distinct: DataFrame, size: int, least: float) -> DataFrame:
     kind = distinct.schema["embedding"].dataType.simpleString()
     total = distinct.count()
     wanted = min(MOST_CENTRES, -(-total // MOST))
-    picked = distinct.orderBy(F.xxhash64("class"), "class").limit(wanted).select("embedding").collect()
+    picked = distinct.orderBy(F.xxhash64("embedding"), "class").limit(wanted).select("embedding").collect()
     centres = unit(np.array([r[0] for r in picked]))
+    between = distances(centres, centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +195,10 @@ def _links(distinct: DataFrame, size: int, least: float) -> DataFrame:
                 rows = batch.slice(at, 1000)
                 own = rows.column(0).to_numpy()
                 apart = distances(unit(_vectors(rows.column(batch.num_columns - 1), size)), centres)
-                near = (apart <= radius + reach)[:, cell_of]
+                # All of another cell lies beyond the plane halfway between its centre and this one's.
+                squares, cell = apart**2, cell_of[own]
+                beyond = squares - squares[np.arange(len(own)), cell][:, None]
+                near = ((apart <= radius + reach) & (beyond <= 2 * reach * between[cell] + ROUNDING))[:, cell_of]
                 near[np.arange(len(own)), own] = True
                 row, other = np.nonzero(near)
                 for some in np.array_split(np.arange(len(row)), max(1, len(row) // 20_000)):
@@ -251,29 +256,36 @@ def link_near_vectors(
         "id is not null and size(embedding) > 0 and exists(embedding, x -> x != 0) and "
         "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
+    # Classes are numbered, since one id may have several vectors. They are written before they are read twice.
     distinct = stored(
         rows.where(sound)
         .groupBy("embedding")
-        .agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("copies"))
-        .select("class", "copies", "embedding"),
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select(F.monotonically_increasing_id().alias("class"), "copies", "embedding", "first"),
         "embedding_distinct",
     )
-    # Two vectors under one id would share a class: the id is counted once, with all its rows.
     sizes = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]
     found = None
     for size in sizes:
-        links = _links(distinct.where(F.size("embedding") == size), size, least_cosine)
+        links = _links(distinct.where(F.size("embedding") == size).drop("first"), size, least_cosine)
         found = links if found is None else found.unionByName(links)
     if found is None:
         found = vectors.sparkSession.createDataFrame([], "node long, links long, root long")
     links = sum_links(found, "embedding_links").withColumnRenamed("node", "class")
-    named = distinct.join(links, "class", "left").select(
-        "embedding",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-        F.coalesce("component", "class").alias("component"),
-        F.pmod("copies", F.lit(1)).alias("zero"),
+    linked = distinct.join(links, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    names = linked.where("links is not null").groupBy("component").agg(F.min("first").alias("name"))
+    # The constant keys let adaptive execution split a large component, and the rows of a very common vector.
+    names = names.withColumn("zero", F.pmod("component", F.lit(1)))
+    named = (
+        linked.withColumn("zero", F.pmod("copies", F.lit(1)))
+        .join(names, ["component", "zero"], "left")
+        .select(
+            "embedding",
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+            F.coalesce("name", "first").alias("component"),
+            "zero",
+        )
     )
-    # The constant key lets adaptive execution split the rows of a very common vector.
     joined = rows.withColumn("zero", F.when(sound, F.pmod("id", F.lit(1)))).join(named, ["embedding", "zero"], "left")
     component = F.coalesce("component", "id")
     return with_results(

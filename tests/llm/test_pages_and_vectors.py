@@ -45,6 +45,24 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[n]["n_links"] == 0 and found[n]["kept"] for n in range(100, 105))
 
 
+def test_vectors_under_one_id_have_their_own_links(spark):
+    # Made-up rows: two directions under id 1, each with one near neighbour.
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = embedding_join.link_near_vectors(df).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1)]
+
+
+def test_links_across_many_cells_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "MOST", 40)
+    random = np.random.default_rng(7)
+    vectors = np.repeat(random.normal(size=(150, 6)), 4, axis=0) + random.normal(0, 0.2, (600, 6))
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert {r["vec_id"]: r["n_links"] for r in embedding_join.link_near_vectors(df).collect()} == dict(enumerate(links.tolist()))
+
+
 def test_radii_cover_nearly_identical_vectors():
     random = np.random.default_rng(6)
     for _ in range(50):
