@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,6 +27,10 @@ from rowforge.llm.common import release_memory
 END_OF_TEXT = "<|endoftext|>"
 # The split pattern of byte-level BPE with 50,257 ids.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+UNSPLIT = r"(?s).+"
+# Matching SPLIT needs memory for every blank in a row, and fails at about a million.
+MANY_BLANKS = 100_000
+LONG_BLANK = regex.compile(r"\p{White_Space}{%d,}" % MANY_BLANKS)
 
 
 def byte_symbols() -> dict[str, int]:
@@ -36,14 +41,27 @@ def byte_symbols() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def byte_level_encoding(path: str) -> tiktoken.Encoding:
+def byte_level_encoding(path: str, split: str = SPLIT) -> tiktoken.Encoding:
     """A tokenizer file of the byte-level kind, as an encoder with the same ids."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     symbols = byte_symbols()
     ranks = {bytes(symbols[c] for c in token): n for token, n in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte_level", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """The ids of ``text``, special strings in it included. Very long runs of blanks are encoded apart."""
+    encoding, parts, at = byte_level_encoding(path), [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) >= MANY_BLANKS else ():
+        # The pattern leaves the last blank to a word that follows.
+        end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+        parts.append(encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        parts.append(byte_level_encoding(path, UNSPLIT).encode_to_numpy(text[run.start() : end]))
+        at = end
+    last = encoding.encode_to_numpy(text[at:], allowed_special="all")
+    return np.concatenate([*parts, last]) if parts else last
 
 
 def near_equal(sizes: list[int], ways: int) -> list[list[int]]:
@@ -179,7 +197,6 @@ def pack_documents(
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer_file)
         packer = Packer(capacity, pool_windows, longest_piece, TaskContext.get().partitionId())
         facts: dict[int, tuple] = {}  # of documents that the pool or the open rows name
         rows: list[tuple] = []
@@ -205,8 +222,7 @@ def pack_documents(
         for batch in batches:
             id_arrow = batch.column(0).type
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(found, np.uint32(end_id))
+                ids = np.append(encode(text.as_py() or "", tokenizer_file), np.uint32(end_id))
                 count += 1
                 facts[count] = (document, len(ids))
                 rows.extend(packer.add(count, ids))
