@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -166,14 +165,14 @@ def fit(
     text_column: str = "text",
     language_column: str = "lang",
     sample_documents: int = 2000,
-    sample_words: int = 30_000,
     passes: int = 3,
 ) -> LanguageModel:
-    """Fit on about ``sample_documents`` labelled texts of each language and their commonest words.
+    """Fit on all words of about ``sample_documents`` labelled texts of each language.
 
-    The sample is drawn by a hash of the id, so it doesn't depend on the partitioning. Of it,
-    the ``sample_words`` commonest words of each language reach the driver. Rows without a
-    text or language are no examples. Every language is learned, a few at a time.
+    The sample is drawn by a hash of the id, so it doesn't depend on the partitioning. Its
+    words are counted and stay in the cluster: each pass of expectation maximisation is one job,
+    which returns a count for each piece and language. Rows without a text or language are no
+    examples. Every language is learned, a few at a time.
     """
     known = _labelled(labelled, id_column, text_column, language_column)
     sizes = known.groupBy("lang").count().collect()
@@ -181,40 +180,58 @@ def fit(
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageModel(vocabulary_file, [], np.zeros((pieces.unknown + 1, 0)))
-    counts = stored(
+    counts = (
         _drawn(known, sizes, sample_documents)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word != ''")
         .groupBy("lang", "word")
         .count()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-        .where(F.col("place") <= sample_words)
-        .select("lang", "word", "count"),
-        "language_words",
     )
+    counts = stored(counts.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "word"), "language_words")
     some = [languages[at : at + AT_ONCE] for at in range(0, len(languages), AT_ONCE)]
-    chances = [_piece_chances(counts.where(F.col("lang").isin(part)).toPandas(), part, pieces, passes) for part in some]
+    chances = [_piece_chances(counts.where(F.col("lang").isin(part)), part, vocabulary_file, passes) for part in some]
     return LanguageModel(vocabulary_file, languages, np.concatenate(chances, axis=1))
 
 
-def _piece_chances(counts: pd.DataFrame, languages: list[str], pieces: Pieces, passes: int) -> np.ndarray:
+def _piece_chances(counts: DataFrame, languages: list[str], vocabulary_file: str, passes: int) -> np.ndarray:
     """Piece probabilities of ``languages``, from rows (lang, word, count)."""
-    words = sorted(set(counts["word"]))
-    place = {w: n for n, w in enumerate(words)}
-    column = {language: n for n, language in enumerate(languages)}
-    table = np.zeros((len(words), len(languages)))
-    np.add.at(table, (counts["word"].map(place), counts["lang"].map(column)), counts["count"])
-    lattices = [
-        (Lattice([w[:LONGEST_WORD] for w in words[at : at + 10_000]], pieces), table[at : at + 10_000])
-        for at in range(0, len(words), 10_000)
-    ]
-    chances = np.full((pieces.unknown + 1, len(languages)), 1 / (pieces.unknown + 1))
+    size = vocabulary(vocabulary_file).unknown + 1
+    chances = np.full((size, len(languages)), 1 / size)
     for _ in range(passes):
-        expected = sum(lattice.expected(chances, seen) for lattice, seen in lattices) + 0.01
+        found = _expected_pieces(counts, languages, chances, vocabulary_file).toPandas()
+        expected = np.full(chances.shape, 0.01)
+        expected[found["piece"], found["language"]] += found["expected"]
         chances = expected / expected.sum(axis=0)
     return chances
 
 
+def _expected_pieces(counts: DataFrame, languages: list[str], chances: np.ndarray, vocabulary_file: str) -> DataFrame:
+    """(piece, language, expected): how often each piece occurs in the words, over all their segmentations."""
+    column = {language: n for n, language in enumerate(languages)}
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, expected = vocabulary(vocabulary_file), np.zeros_like(chances)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4000):
+                rows = batch.slice(at, 4000)
+                parts = [word_parts(word) for word in rows.column(1).to_pylist()]
+                distinct = list({w for found in parts for w in found})
+                place = {w: n for n, w in enumerate(distinct)}
+                seen = np.zeros((len(distinct), len(languages)))
+                for found, language, count in zip(parts, rows.column(0).to_pylist(), rows.column(2).to_pylist()):
+                    for word in found:
+                        seen[place[word], column[language]] += count
+                if distinct:
+                    expected += Lattice(distinct, pieces).expected(chances, seen)
+        piece, language = np.nonzero(expected)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(piece), pa.array(language), pa.array(expected[piece, language])], ["piece", "language", "expected"]
+        )
+
+    found = counts.select("lang", "word", "count").mapInArrow(expect, "piece long, language long, expected double")
+    return found.groupBy("piece", "language").agg(F.sum("expected").alias("expected"))
+
+
 class Scorer:
     """Log probabilities of texts, with a bounded table of the white-space-free runs seen so far."""
 

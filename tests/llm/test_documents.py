@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -62,6 +63,14 @@ def test_packing_keeps_every_token_once(docs):
         assert at <= 1024
 
 
+def test_very_long_runs_of_blanks_are_encoded():
+    # Made-up texts with over a million blanks in a row: before a word, a special string, and the end.
+    path = f"{FOLDER}/byte_bpe_50k.json"
+    known = Tokenizer.from_file(path)
+    for text in ("x" + " " * 1_100_000 + "word" + "\n\t" * 60_000, "\n" * 1_100_001 + "<|endoftext|> y", "a\u3000" * 60_000 + " " * 100_000 + "!"):
+        assert packing.encode(text, path).tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 def test_windows_are_near_equal_and_within_capacity():
     sizes = np.random.default_rng(3).integers(1, 256, 120).tolist()
     dealt = packing.windows(sizes, 1024)
@@ -158,6 +167,35 @@ def test_languages_of_held_out_texts(spark):
     assert {(r["lang_pred"], r["score"]) for r in language_id.identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_words_sum_all_their_segmentations():
+    path = f"{FOLDER}/piece_bpe_32k.model"
+    pieces = language_id.vocabulary(path)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    known = {model.id_to_piece(n): n for n in range(model.get_piece_size())}
+    chances = np.random.default_rng(2).random((pieces.unknown + 1, 2))
+
+    def total(text):
+        """By brute force: every first piece, times all segmentations of the rest."""
+        found = np.ones(2) if not text else np.zeros(2)
+        for end in range(1, len(text) + 1):
+            piece = known.get(text[:end], pieces.unknown if end == 1 else None)
+            if piece is not None:
+                found = found + chances[piece] * total(text[end:])
+        return found
+
+    some = ["the", "inter", "ändern", "x", "日本", "nation"]
+    found = language_id.Lattice(some, pieces).totals(chances)
+    assert np.allclose(found, [total("\u2581" + word) for word in some])
+
+
+def test_all_letters_of_long_words_are_learned(spark):
+    # Made-up words that differ only after their fortieth letter.
+    rows = [(n, "a" * 40 + end * 20, lang) for n, (end, lang) in enumerate([("bc", "one"), ("de", "two")] * 20)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(labelled, f"{FOLDER}/piece_bpe_32k.model")
+    assert all(r["lang"] == r["lang_pred"] for r in language_id.identify_languages(labelled, model).collect())
+
+
 def test_every_labelled_language_is_learned(spark):
     rows = [(n, "abc def", f"l{n:03}") for n in range(203)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
