@@ -10,12 +10,10 @@ number of buckets (non-negative).
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowforge.operators.features import NUM_FEATURES
-from rowforge.operators.partitioning import join_dictionary
 from rowforge.session import new_run_dir
 from rowforge.sources.store import write_table
 
@@ -31,38 +29,20 @@ def remove_stop_words(df: DataFrame, tokens_col: str = "tokens", out_col: str =
     return StopWordsRemover(inputCol=tokens_col, outputCol=out_col, caseSensitive=False).transform(df)
 
 
-def token_buckets(tokens: DataFrame, token_col: str = "token", num_features: int = NUM_FEATURES) -> DataFrame:
-    """(token, bucket) for every distinct token, hashed exactly as ``HashingTF`` does.
-
-    Each distinct token is hashed once, inside the JVM, by running ``HashingTF`` on a
-    one-token document and reading the position of its single count.
-    """
-    distinct = tokens.select(F.col(token_col).alias("token")).distinct()
-    hashed = HashingTF(inputCol="_one", outputCol="_v", numFeatures=num_features).transform(
-        distinct.withColumn("_one", F.array("token"))
-    )
-    position = F.array_position(vector_to_array(F.col("_v"), "float64"), F.lit(1.0))
-    return hashed.select("token", (position - 1).cast("int").alias("bucket"))
-
-
 def term_counts(
     df: DataFrame, keys: list[str], tokens_col: str, num_features: int = NUM_FEATURES,
     bucket: str = "bucket", count: str = "count",
 ) -> DataFrame:
     """One row per (keys..., bucket) with the number of tokens hashed into that bucket.
 
-    Tokens are exploded to rows, written once, and joined to the bucket of each distinct
-    token, then counted with a partial (map-side) aggregation. The token dictionary is
-    broadcast when its counted size is within the broadcast limit and shuffled otherwise.
+    ``HashingTF`` counts each row's tokens where the row lies, and the sparse counts become
+    rows. Only rows that share their keys still have to be added up. Null tokens don't count.
     """
-    exploded = df.select(*keys, F.explode(F.col(tokens_col)).alias("token"))
-    exploded = write_table(exploded, f"{new_run_dir(df.sparkSession, 'term_counts')}/tokens")
-    buckets = token_buckets(exploded, "token", num_features)
-    return (
-        join_dictionary(exploded, buckets, "token")
-        .groupBy(*keys, F.col("bucket").alias(bucket))
-        .agg(F.count(F.lit(1)).cast("double").alias(count))
-    )
+    tokens = df.select(*keys, F.filter(tokens_col, lambda t: t.isNotNull()).alias("_tokens")).where("_tokens is not null")
+    hashed = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=num_features).transform(tokens)
+    vector = hashed.select(*keys, F.unwrap_udt("_counts").alias("_v"))
+    terms = vector.select(*keys, F.explode(F.map_from_arrays("_v.indices", "_v.values")).alias(bucket, count))
+    return terms.groupBy(*keys, bucket).agg(F.sum(count).alias(count))
 
 
 def idf_weights(
