@@ -56,14 +56,15 @@ CLEAN_COLUMNS = [
 
 
 def _typed(raw: DataFrame) -> DataFrame:
+    """``raw`` with its typed values. They come out of ``inline``, so that each is parsed once:
+    the optimiser would repeat the parsers of plain columns in every filter on them."""
     quantity = whole_number("quantity")
-    return raw.withColumns(
-        {
-            "quantity_value": F.when(quantity.try_cast(QUANTITY_TYPE).isNotNull(), quantity),
-            "price_value": plain_decimal("unit_price"),
-            "invoice_ts": month_first_timestamp("invoice_date"),
-        }
+    values = F.struct(
+        F.when(quantity.try_cast(QUANTITY_TYPE).isNotNull(), quantity).alias("quantity_value"),
+        plain_decimal("unit_price").alias("price_value"),
+        month_first_timestamp("invoice_date").alias("invoice_ts"),
     )
+    return raw.select("*", F.inline(F.array(values)))
 
 
 def validate_lines(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowforge.functions.parsing import line_total, month_first_timestamp, days_before
 from rowforge.operators import retail as R
+from rowforge.operators.partitioning import spread
 from rowforge.plans.common import output_dir
 from rowforge.sources import read_table, write_table
 
@@ -25,6 +26,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_lines")
 
 
+def _spread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a small file over all cores, since parsing them is most of the work."""
+    return spread(_lines(spark, data_dir), "invoice_no")
+
+
 def ingest_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
     """Validate every raw line once and write the clean typed table and the quarantine.
 
@@ -36,7 +42,7 @@ def ingest_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = output_dir(spark, "retail_lines_ingest", out_dir)
     raw = _lines(spark, data_dir)
-    validated = R.validate_lines(raw)
+    validated = R.validate_lines(_spread_lines(spark, data_dir))
     clean = write_table(R.clean_lines(validated), f"{out}/clean")
     quarantine = write_table(R.quarantined_lines(validated), f"{out}/quarantine")
     read, written, quarantined = raw.count(), clean.count(), quarantine.count()
@@ -85,7 +91,7 @@ def invoice_days_before(
 def invoice_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per invoice with usable lines: customer, country, time, line count, total."""
     out = output_dir(spark, "invoice_summary", out_dir)
-    summary = R.invoice_summary(R.usable_lines(_lines(spark, data_dir)))
+    summary = R.invoice_summary(R.usable_lines(_spread_lines(spark, data_dir)))
     return write_table(summary, f"{out}/invoices")
 
 
@@ -105,7 +111,7 @@ def rfm_table(
     Writes the per-customer table and returns it.
     """
     out = output_dir(spark, "rfm_table", out_dir)
-    return write_table(rfm_from_lines(_lines(spark, data_dir), as_of), f"{out}/customers")
+    return write_table(rfm_from_lines(_spread_lines(spark, data_dir), as_of), f"{out}/customers")
 
 
 def customers_per_country_approx(spark: SparkSession, data_dir: str, rsd: float = 0.05) -> DataFrame:
@@ -128,7 +134,7 @@ def line_total_quantiles_approx(
     ``percentile_approx`` keeps a mergeable quantile summary per country with rank
     error about n / ``accuracy``.
     """
-    usable = R.usable_lines(_lines(spark, data_dir)).withColumn("value", F.col("total").cast("double"))
+    usable = R.usable_lines(_spread_lines(spark, data_dir)).withColumn("value", F.col("total").cast("double"))
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     return (
         usable.groupBy("country")
