@@ -32,8 +32,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     may lie further off.
     """
     model = language_id.fit(docs, queries.tokenizer_file(queries.PIECE_VOCABULARY))
-    usual = language_id.usual_letter_logs(docs, model)
     found = language_id.identify_languages(docs.select(F.struct("*").alias("document"), "text"), model)
+    found = stored(found.drop("text"), "corpus_languages")  # read twice: for what is usual, and for the verdicts
+    usual = language_id.usual_letter_logs(found, "document.lang")
     decided = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)
     if usual:
         typical = F.create_map(*(F.lit(x) for pair in usual.items() for x in pair))[F.col("lang_pred")]

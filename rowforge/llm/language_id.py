@@ -316,16 +316,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     return with_results(rows.mapInArrow(identify, schema), "row", {n: F.col(n) for n in results})
 
 
-def usual_letter_logs(
-    labelled: DataFrame,
-    model: LanguageModel,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    language_column: str = "lang",
-    sample_documents: int = 2000,
-) -> dict[str, float]:
-    """The median ``letter_log`` of each language, from about ``sample_documents`` texts labelled and identified as such."""
-    known = _labelled(labelled, id_column, text_column, language_column)
-    sample = _drawn(known, known.groupBy("lang").count().collect(), sample_documents)
-    found = identify_languages(sample.select("lang", "text"), model).where("lang = lang_pred")
-    return dict(found.groupBy("lang").agg(F.median("letter_log")).collect())
+def usual_letter_logs(identified: DataFrame, language_column: str = "lang") -> dict[str, float]:
+    """The median ``letter_log`` of each language, from all texts labelled and identified as such.
+
+    ``identified`` comes from ``identify_languages``, and has the labels in ``language_column``.
+    """
+    known = identified.where(F.col(language_column) == F.col("lang_pred")).groupBy("lang_pred")
+    return dict(known.agg(F.percentile_approx("letter_log", 0.5)).collect())

@@ -3,7 +3,7 @@
 One scan takes from every text its counts for the base rules and its hashed tokens, two bytes
 each, and stores them. Unigrams and bigrams of all texts make the raw multinomial, those of
 trusted texts the target. A text's score is the mean log ratio of its n-grams; every text is
-held against one threshold, which labelled texts outside the target set.
+held against one threshold, which all labelled texts outside the target set.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from rowforge.llm.common import Memo, release_memory, stored, with_results
+from rowforge.operators.partitioning import join_dictionary
 
 BUCKETS = 1 << 15  # of unigrams, and as many of bigrams
 TOKENS = re.compile(r"\w+|[^\w\s]+")
@@ -72,7 +73,7 @@ def ngrams(tokens: np.ndarray) -> np.ndarray:
 
 
 def _features(rows: DataFrame) -> DataFrame:
-    """Rows (row, role, text) with the text replaced by its counts and hashed tokens."""
+    """Rows (row, text) with the text replaced by its counts and hashed tokens."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = Memo(hashed_tokens)
@@ -80,20 +81,17 @@ def _features(rows: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 counts, tokens = [], []
-                for text in part.column(2).to_pylist():
+                for text in part.column(1).to_pylist():
                     words = (text or "").encode().split()  # of bytes: splits at ASCII blanks only
                     counts.append(base_counts(text or "", words))
                     tokens.append(b"".join(map(memo.__getitem__, words)))
                 columns = [pa.array(c, pa.int64()) for c in zip(*counts)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), *columns, pa.array(tokens, pa.binary())],
-                    ["row", "role", *COUNTS, "tokens"],
+                    [part.column(0), *columns, pa.array(tokens, pa.binary())], ["row", *COUNTS, "tokens"]
                 )
         release_memory()
 
-    schema = StructType(
-        [rows.schema["row"], rows.schema["role"], *(StructField(n, LongType()) for n in COUNTS), StructField("tokens", BinaryType())]
-    )
+    schema = StructType([rows.schema["row"], *(StructField(n, LongType()) for n in COUNTS), StructField("tokens", BinaryType())])
     return rows.mapInArrow(extract, schema)
 
 
@@ -144,18 +142,32 @@ def _scored(features: DataFrame, ratios: np.ndarray) -> DataFrame:
     return features.withColumn("quality_score", score("tokens")).drop("tokens")
 
 
-def threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The lowest score to keep: it parts good from bad texts with the fewest errors, each side weighted alike."""
-    if good.all() or not good.any():
+def threshold(known: DataFrame) -> float:
+    """The lowest score to keep: it parts good from bad texts with the fewest errors, each side weighted alike.
+
+    ``known`` has (role, quality_score). All its rows count. They are added up by their score to
+    four places, so that the table of cuts stays small however many there are.
+    """
+    score = F.col("quality_score")
+    cuts = (
+        known.groupBy(F.round(score, 4).alias("near"))
+        .agg(
+            F.min(score).alias("low"),
+            F.max(score).alias("high"),
+            F.count_if(F.col("role") == GOOD).alias("good"),
+            F.count_if(F.col("role") == BAD).alias("bad"),
+        )
+        .toPandas()
+        .sort_values("near")
+    )
+    good, bad = cuts["good"].sum(), cuts["bad"].sum()
+    if not good or not bad:
         return -np.inf
-    order = np.argsort(scores, kind="stable")
-    scores, good = scores[order], good[order]
-    lost = np.concatenate([[0], np.cumsum(good)]) / good.sum()
-    caught = np.concatenate([[0], np.cumsum(~good)]) / (~good).sum()
-    best = int(np.argmax(caught - lost))
-    if best == 0:
+    gain = (cuts["bad"].cumsum() / bad - cuts["good"].cumsum() / good).to_numpy()
+    best = int(np.argmax(gain))
+    if gain[best] <= 0:
         return -np.inf
-    return float((scores[best - 1] + scores[min(best, len(scores) - 1)]) / 2)
+    return float((cuts["high"].iloc[best] + cuts["low"].iloc[best + 1]) / 2)
 
 
 def judge_quality(
@@ -163,26 +175,23 @@ def judge_quality(
     labels: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    sample_labels: int = 20_000,
     min_words: int = 50,
     most_repeated: float = 0.5,
 ) -> DataFrame:
     """``docs`` with the counts of the base rules, ``base_failed``, ``quality_score`` and ``kept``.
 
-    ``labels`` has (id, good): whether a document is trusted. At most ``sample_labels`` of
-    them are used, drawn by a hash of the id: two thirds of the good ones as the target, the
-    others to set the threshold. Without both kinds the base rules alone decide. They fail a
+    ``labels`` has (id, good): whether a document is trusted. All of them are used: by a hash of
+    the id, two thirds of the good ones are the target, and the others set the threshold.
+    Without both kinds the base rules alone decide. They fail a
     text of fewer than ``min_words`` words, or with more than ``most_repeated`` of them in
     repeated three-word windows. A null text has no words. Rows and other columns stay; a
     column named as a result is replaced.
     """
     id_name, good_name = labels.columns[:2]
-    sample = (
+    roles = (
         labels.where(F.col(id_name).isNotNull() & F.col(good_name).isNotNull())
         .groupBy(F.col(id_name).alias("labelled"))
         .agg(F.min(good_name).alias("good"))
-        .orderBy(F.xxhash64("labelled"), "labelled")
-        .limit(sample_labels)
         .select(
             "labelled",
             F.when(F.col("good") & (F.pmod(F.xxhash64("labelled", F.lit(1)), F.lit(3)) < 2), TARGET)
@@ -192,14 +201,14 @@ def judge_quality(
         )
     )
     rest = [c for c in docs.columns if c != text_column]
-    rows = docs.select(F.struct(*rest).alias("row"), F.col(id_column).alias("labelled"), F.col(text_column).alias("text"))
-    rows = rows.join(F.broadcast(sample), "labelled", "left").select("row", "role", "text")
-    features = stored(_features(rows), "quality_features")
+    found = _features(docs.select(F.struct(*rest).alias("row"), F.col(text_column).alias("text")))
+    # Roles are joined to the tokens, which are much smaller than the texts.
+    found = join_dictionary(found.withColumn("labelled", F.col("row")[id_column]), roles, "labelled", "left")
+    features = stored(found.drop("labelled"), "quality_features")
     ratios = _ratios(features)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (repeats > most_repeated * words)
-    known = _scored(features.where(F.col("role").isin(GOOD, BAD) & ~failed).select("role", "tokens"), ratios).toPandas()
-    least = threshold(known["quality_score"].to_numpy(), (known["role"] == GOOD).to_numpy())
+    least = threshold(_scored(features.where(F.col("role").isin(GOOD, BAD) & ~failed).select("role", "tokens"), ratios))
     scored = _scored(features, ratios)
     return with_results(
         scored,

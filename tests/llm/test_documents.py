@@ -215,3 +215,14 @@ def test_quality_keeps_good_texts(spark):
     assert all(found[n]["base_failed"] and not found[n]["kept"] for n in (200, 201, 202))
     assert (found[202]["n_words"], found[202]["n_repeat_words"]) == (150, 150)
     assert (found[0]["n_words"], found[0]["n_symbols"]) == (160, 80)
+
+
+def test_every_quality_label_counts(spark):
+    # Made-up texts, bad ones with a bar after each word. Their labels stand among very many others.
+    known = words(0, 60).split()
+    texts = [np.random.default_rng(n).choice(known, 80).tolist() for n in range(150)]
+    rows = [(n, " ".join(text if n % 3 else [f"{w} |" for w in text])) for n, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.range(90).union(spark.range(1000, 2_000_000)).select("id", (F.col("id") % 3 != 0).alias("good"))
+    found = {r["doc_id"]: r["kept"] for r in quality.judge_quality(df, labels).collect()}
+    assert found == {n: bool(n % 3) for n in range(150)}
