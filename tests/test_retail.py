@@ -74,3 +74,16 @@ def test_quantiles_rank_error(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(vs) if x == val]
             assert ranks, (country, val)
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_dedup_tasks_hold_few_lines_each(spark):
+    from pyspark.sql import functions as F
+    from rowforge.operators import retail as R
+
+    # Made-up lines in one partition: 20,000 different ones, of which half come twice. Half lack a customer.
+    numbers = spark.range(20_000).union(spark.range(10_000)).coalesce(1)
+    raw = numbers.select(*[F.when(F.lit(c != "customer_id") | (F.col("id") % 2 == 0), F.col("id").cast("string")).alias(c) for c in R.RAW_COLUMNS])
+    found = R.dedup_lines(raw, lines_per_part=1000)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 1000
+    assert {(r["copies"], r["count"]) for r in found.groupBy("copies").count().collect()} == {(1, 10_000), (2, 10_000)}
