@@ -21,7 +21,7 @@ from rowforge.operators import evaluation as E
 from rowforge.operators import text as T
 from rowforge.operators.classification import tree_classifier
 from rowforge.operators.cleaning import drop_missing, drop_sentinels, keep_values
-from rowforge.operators.features import fill_text, text_stages
+from rowforge.operators.features import NUM_FEATURES, fill_text, text_stages
 from rowforge.operators.partitioning import keyed_parts, spread
 from rowforge.operators.sampling import keyed_split, split_parts
 from rowforge.plans.common import output_dir
@@ -219,11 +219,12 @@ def fit_gender_models(spark: SparkSession, data_dir: str, out: str, seed: int =
     rows = _model_input(training_rows(_profiles(spark, data_dir)))
     train, test = split_parts(rows, "unit_id", seed)
     train = train.cache()
-    stages, _ = gender_feature_stages()
+    stages, fields = gender_feature_stages()
     indexer = StringIndexer(inputCol="gender", outputCol="label", handleInvalid="keep")
     features = Pipeline(stages=stages + [indexer]).fit(train)
     train_vec = keyed_parts(
-        features.transform(train).select("unit_id", "gender", "label", "features"), "unit_id", train.count()
+        features.transform(train).select("unit_id", "gender", "label", "features"), "unit_id", train.count(),
+        dimensions=len(fields) * NUM_FEATURES,
     ).cache()
     forest = tree_classifier("forest", seed).fit(train_vec)
     tree = tree_classifier("tree", seed).fit(train_vec)

@@ -1,4 +1,4 @@
-from rowforge.operators.partitioning import join_dictionary, spread
+from rowforge.operators.partitioning import join_dictionary, keyed_parts, spread
 
 
 def _plan(df) -> str:
@@ -22,3 +22,9 @@ def test_dictionary_broadcast_only_under_limit(spark):
     assert "BroadcastHashJoin" in _plan(small) or "BroadcastExchange" in _plan(small)
     assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.collect())
     assert small.where("index is null").count() == 0
+
+
+def test_wide_vectors_come_in_smaller_partitions(spark):
+    df = spark.range(100)
+    assert keyed_parts(df, "id", 1_000_000, dimensions=1000).rdd.getNumPartitions() == 20
+    assert keyed_parts(df, "id", 1_000_000, dimensions=4000).rdd.getNumPartitions() == 50
