@@ -167,6 +167,17 @@ def test_languages_of_held_out_texts(spark):
     assert {(r["lang_pred"], r["score"]) for r in language_id.identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_only_texts_are_sent_to_the_language_model(spark):
+    model = language_id.LanguageModel(f"{FOLDER}/piece_bpe_32k.model", [], np.zeros((32_001, 0)))
+    # Python workers can't take an interval, so this fails if whole rows are sent.
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    found = language_id.identify_languages(docs.selectExpr("*", "make_interval(0, 0, 0, doc_id) AS age"), model)
+    assert {(r[0], r[1], r[2]) for r in found.selectExpr("text", "string(age)", "lang_pred").collect()} == {
+        ("some words", "1 days", "und"),
+        (None, "2 days", "und"),
+    }
+
+
 def test_words_sum_all_their_segmentations():
     path = f"{FOLDER}/piece_bpe_32k.model"
     pieces = language_id.vocabulary(path)
