op12_hard_negatives: let anchors read a block's sorted lists together

Symptom: Mining hard negatives took 2,089 CPU seconds per GB of vectors, 1,742 of them in Python.
Evidence: Each anchor read the lists of a block alone. It fetched nearly every row again, and went on reading long after all rows had been met.
Fix: Eight anchors at a time read the lists in step and share each row they fetch. Reading ends when every row was met or no anchor needs more.
Effect: at 0.6 GB of input CPU 308 -> 141 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9676 -> 1101 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 494 -> 42 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 0.6 GB of input CPU 268 -> 148 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -5,7 +5,8 @@ negatives are rows of other labels that score somewhat lower than a positive. Al
 into blocks. A block lists its rows by every dimension, and an anchor reads each list from the
 end that its own sign in that dimension favours. What it meets is scored whole; the components
 read last give the highest score that an unread row can have. Once that lies strictly below the
-worst score still wanted, the rest of the block is left unread.
+worst score still wanted, the rest of the block is left unread. Some anchors at a time read
+together, until each has what it wants or every row was met in some list.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from rowforge.llm.common import release_memory, stored
 
 BLOCK = 8192  # rows of a block
 ANCHORS = 16_384  # anchors that meet a block in one task
+TOGETHER = 8  # anchors that read a block's lists together
 FIRST_RANKS = 16  # ranks of every list that are read first; each later step reads twice as many
 NO_ID = (1 << 63) - 1  # stands for a null id, so that it comes last among ties
 
@@ -34,49 +36,46 @@ class SortedLists:
         self.sorted = np.take_along_axis(parts, self.order, axis=0)
 
     def search(
-        self, row: int, label: int, anchor: np.ndarray, same_label: bool, windows: np.ndarray, most: int
-    ) -> list[tuple[int, int, int, int]]:
+        self, row: np.ndarray, label: np.ndarray, anchors: np.ndarray, same_label: bool, windows: np.ndarray, most: int
+    ) -> np.ndarray:
         """(window, row, id, score) of the ``most`` best rows in each window of scores (lowest, highest).
 
-        Only rows of the anchor's label are taken, or only rows of others; never the anchor itself.
+        Several anchors read the lists together, so that a row is fetched once for all that still
+        read. Each has the same number of windows, and these are numbered through all anchors. Only
+        rows of the anchor's label are taken, or only rows of others; never the anchor itself.
         """
-        total = len(self.rows)
-        used = np.flatnonzero(anchor) if anchor.any() else np.arange(1)
-        ahead = anchor[used] > 0
-        seen = np.zeros(total, bool)
-        met, scores = np.zeros(0, np.int64), np.zeros(0, self.parts.dtype)
+        row, label, anchors = np.atleast_1d(row), np.atleast_1d(label), np.atleast_2d(anchors)
+        total, windows = len(self.rows), windows.reshape(len(anchors), -1, 2)
+        needed, highest = windows[:, :, 0].copy(), windows[:, :, 1]
+        above, below = np.maximum(anchors, 0), np.minimum(anchors, 0)
+        window, met, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self.parts.dtype)
+        reading, seen = np.arange(len(anchors)), np.zeros(total, bool)
         at, ranks = 0, FIRST_RANKS
-        while at < total:
+        while len(reading) and not seen.all():
             upto = min(at + ranks, total)
-            depth = np.arange(at, upto)[:, None]
-            fresh = np.zeros(total, bool)
-            fresh[self.order[np.where(ahead, total - 1 - depth, depth), used]] = True
-            fresh &= ~seen
+            fresh = np.full(total, upto == total)  # lists read to their end have every row
+            fresh[self.order[total - upto : total - at, above[reading].any(axis=0)]] = True
+            fresh[self.order[at:upto, below[reading].any(axis=0)]] = True
+            new = np.flatnonzero(fresh & ~seen)
             seen |= fresh
-            fresh &= (self.labels == label) == same_label
-            new = np.flatnonzero(fresh)
-            new = new[self.rows[new] != row]
-            found = self.parts[new] @ anchor
-            wanted = found >= windows[:, 0].min()
-            met, scores = np.concatenate([met, new[wanted]]), np.concatenate([scores, found[wanted]])
-            highest_unread = self.sorted[np.where(ahead, total - upto, upto - 1), used] @ anchor[used]
-            if all(highest_unread < self._needed(scores, *window, most) for window in windows):
-                break
+            found = anchors[reading] @ self.parts[new].T
+            one, other = np.nonzero(found >= needed[reading].min(axis=1)[:, None])
+            found, one, other = found[one, other], reading[one], new[other]
+            taken = ((self.labels[other] == label[one]) == same_label) & (self.rows[other] != row[one])
+            inside = taken[:, None] & (found[:, None] >= needed[one]) & (found[:, None] <= highest[one])
+            pair, place = np.nonzero(inside)
+            window = np.concatenate([window, one[pair] * needed.shape[1] + place])
+            met, scores = np.concatenate([met, other[pair]]), np.concatenate([scores, found[pair]])
+            order = np.lexsort((self.rows[met], self.ids[met], -scores, window))
+            rank = np.arange(len(order)) - np.searchsorted(window[order], window[order])
+            order, rank = order[rank < most], rank[rank < most]
+            window, met, scores = window[order], met[order], scores[order]
+            # What an unread row must score to matter: the worst of the ``most`` best, or the window's lower end.
+            needed.flat[window[rank == most - 1]] = scores[rank == most - 1]
+            highest_unread = above[reading] @ self.sorted[total - upto] + below[reading] @ self.sorted[upto - 1]
+            reading = reading[(highest_unread[:, None] >= needed[reading]).any(axis=1)]
             at, ranks = upto, 2 * ranks
-        best = []
-        for n, (lowest, highest) in enumerate(windows):
-            inside = np.flatnonzero((scores >= lowest) & (scores <= highest))
-            if len(inside) > most:
-                inside = inside[scores[inside] >= np.partition(scores[inside], -most)[-most]]
-            inside = inside[np.lexsort((self.ids[met[inside]], -scores[inside]))][:most]
-            best += [(n, int(self.rows[met[i]]), int(self.ids[met[i]]), int(scores[i])) for i in inside]
-        return best
-
-    @staticmethod
-    def _needed(scores: np.ndarray, lowest: float, highest: float, most: int) -> float:
-        """What an unread row must score to matter: the worst of the ``most`` best, or the window's lower end."""
-        inside = scores[(scores >= lowest) & (scores <= highest)]
-        return np.partition(inside, -most)[-most] if len(inside) >= most else lowest
+        return np.column_stack([window, self.rows[met], self.ids[met], scores.astype(np.int64)])
 
 
 def _matrix(lists: pa.ChunkedArray, dimensions: int, exact: type) -> np.ndarray:
@@ -99,18 +98,22 @@ def _best_rows(rows: DataFrame, anchors: DataFrame, blocks: int, batches: int, d
     )
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        best: list[tuple[int, int, int, int, int]] = []
+        best = [np.zeros((0, 5), np.int64)]
         if asked.num_rows and block.num_rows:
             columns = [block[name].to_numpy() for name in ("row", "id", "label")]
             lists = SortedLists(*columns, _matrix(block["parts"], dimensions, exact))
-            parts = _matrix(asked["own_parts"], dimensions, exact)
-            ends = asked["windows"].to_pylist()
-            for n, (row, label) in enumerate(zip(asked["anchor"].to_pylist(), asked["own_label"].to_pylist())):
-                windows = np.array(ends[n], np.float64).reshape(-1, 2)
-                best += [(row, *found) for found in lists.search(row, label, parts[n], same_label, windows, most)]
+            anchor, label, parts = asked["anchor"].to_numpy(), asked["own_label"].to_numpy(), _matrix(asked["own_parts"], dimensions, exact)
+            for at in range(0, len(anchor), TOGETHER):
+                some = slice(at, at + TOGETHER)
+                ends = asked["windows"].slice(at, TOGETHER).to_pylist()
+                windows = np.full((len(ends), max(map(len, ends)), 2), (np.inf, -np.inf))  # those not given hold nothing
+                for n, given in enumerate(ends):
+                    windows[n, : len(given)] = given
+                found = lists.search(anchor[some], label[some], parts[some], same_label, windows, most)
+                asker, place = np.divmod(found[:, 0], windows.shape[1])
+                best.append(np.column_stack([anchor[some][asker], place, found[:, 1:]]))
         release_memory()
-        names = ["anchor", "place", "row", "id", "score"]
-        return pa.table({name: pa.array([b[k] for b in best], pa.int64()) for k, name in enumerate(names)})
+        return pa.table(dict(zip(("anchor", "place", "row", "id", "score"), np.concatenate(best).T.copy())))
 
     found = spread_anchors.groupBy("block", "batch").cogroup(spread_rows.groupBy("block", "batch"))
     found = found.applyInArrow(search, "anchor long, place long, row long, id long, score long")

@@ -94,6 +94,21 @@ def test_sorted_lists_stop_early():
     assert len(scored) < 1000
 
 
+def test_anchors_share_the_reading_of_lists():
+    random = np.random.default_rng(5)
+    parts = np.floor(random.normal(size=(2000, 64)) * 32)
+    parts[3] = 0
+    ids, labels = random.permutation(2000) // 2, random.integers(0, 3, 2000)
+    lists = hard_negatives.SortedLists(np.arange(2000), ids, labels, parts)
+    asked, windows = np.arange(8), np.array([[[-np.inf, np.inf], [-9000.0, 9000.0]]] * 8)
+    alone = [(2 * n + w, *rest) for n in asked for w, *rest in lists.search(n, labels[n], parts[n], False, windows[n], 10)]
+    fetched = []
+    lists.parts = type("Counted", (), {"dtype": parts.dtype, "__getitem__": lambda _, rows: fetched.extend(rows) or parts[rows]})()
+    together = lists.search(asked, labels[asked], parts[asked], False, windows, 10)
+    assert [tuple(found) for found in together] == alone
+    assert len(fetched) == len(set(fetched)) <= 2000
+
+
 def ranked_by_brute_force(docs, items, top):
     def terms(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
