@@ -4,7 +4,8 @@ Unit vectors have a cosine of c or more exactly if they lie within sqrt(2 - 2c)
 so links are a metric range join. Distinct vectors go to the nearest of a few centres, and
 each such cell gets a cover tree: nested levels whose radii halve. Two cells, and then two
 nodes of their trees, are only compared further if their distance less both covering radii
-leaves room for a link. What reaches the leaves is verified in double precision. Links never
+leaves room for a link. What reaches the leaves is verified in double precision. A task takes two
+groups of trees, so that a vector travels once for each group and not for each tree. Links never
 leave the task that finds them: it returns a count and a root for each vector.
 """
 
@@ -25,6 +26,8 @@ RADII = (1.0, 0.5, 0.25, 0.125)  # of the tree's levels, on the unit sphere
 LEVELS = [f"level{n}" for n in range(len(RADII))]
 MOST = 2048  # vectors in a cell or a part of it
 MOST_CENTRES = 1024
+GROUP_VALUES = 1 << 20  # components of the vectors in a group of trees, which bound a task's memory
+FEWEST_GROUPS = 5  # if there are as many trees, so that a small table keeps 15 tasks busy
 SLACK = 1e-4  # distances between nodes are computed in single precision, covering radii in double
 ROUNDING = 1e-7  # of differences between squared distances
 
@@ -87,12 +90,57 @@ def _children(parents: np.ndarray, above: np.ndarray, below: np.ndarray) -> tupl
     return first[parents], np.diff(first, append=len(below))[parents]
 
 
-def linked_pairs(a: Side, b: Side, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs with a cosine of at least ``least``; within one tree, each pair once."""
+class Cells:
+    """Cells around centres, the trees in each, and the groups in which tasks take the trees."""
+
+    def __init__(self, centres: np.ndarray, radius: np.ndarray, trees: np.ndarray, reach: float):
+        self.centres, self.radius, self.reach = centres, radius, reach
+        self.between = distances(centres, centres)
+        self.first = np.cumsum(trees) - trees  # a crowded cell is dealt into several trees
+        self.cell_of = np.repeat(np.arange(len(centres)), trees)
+        total, together = len(self.cell_of), max(1, GROUP_VALUES // (MOST * centres.shape[1]))
+        self.groups = max(-(-total // together), min(total, FEWEST_GROUPS))
+        self.group_of = np.arange(total) * self.groups // max(1, total)
+
+    def near(self, points: np.ndarray, cell: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each of some points, whose own cells are ``cell``, may have a link in each of ``cells``."""
+        squares = distances(points, self.centres[cells]) ** 2
+        inside = 2 - 2 * np.einsum("ij,ij->i", points, self.centres[cell])
+        # All of another cell lies beyond the plane halfway between its centre and this one's.
+        beyond = squares - inside[:, None] <= 2 * self.reach * self.between[np.ix_(cell, cells)] + ROUNDING
+        return beyond & (squares <= (self.radius[cells] + self.reach) ** 2) | (cell[:, None] == cells)
+
+    def near_groups(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Whether each point is in a group of trees or may have a link there."""
+        starts = np.searchsorted(self.group_of, np.arange(self.groups))
+        near = self.near(points, self.cell_of[own], np.arange(len(self.centres)))[:, self.cell_of]
+        found = np.logical_or.reduceat(near, starts, axis=1)
+        found[np.arange(len(own)), self.group_of[own]] = True
+        return found
+
+
+def _near_nodes(a: Side, b: Side, reach: float) -> np.ndarray:
+    """Whether top nodes of two trees lie within their radii and ``reach`` of each other.
+
+    That is d <= r + s for radii r and s with half of ``reach`` each. For unit vectors x and y it
+    means xy + rs + r^2/2 + s^2/2 >= 1, which one product of matrices tells for all nodes.
+    """
+    r, s = a.radii[0] + reach / 2, b.radii[0] + reach / 2
+    left = np.column_stack([a.single[a.starts[0]], r, r**2 / 2, np.ones(len(r))]).astype(np.float32)
+    right = np.column_stack([b.single[b.starts[0]], s, np.ones(len(s)), s**2 / 2]).astype(np.float32)
+    return left @ right.T >= 1
+
+
+def linked_pairs(a: Side, b: Side, least: float, tops: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs with a cosine of at least ``least``; within one tree, each pair once.
+
+    ``tops`` may tell, for the top nodes of each tree, whether they can have links in the other.
+    """
     reach, same = math.sqrt(2 - 2 * least) + SLACK, a is b
-    apart = distances(a.single[a.starts[0]], b.single[b.starts[0]])
-    near = apart <= a.radii[0][:, None] + b.radii[0] + reach
-    x, y = np.nonzero(np.triu(near) if same else near)
+    near = _near_nodes(a, b, reach)
+    if tops:
+        near &= tops[0][:, None] & tops[1]
+    x, y = np.divmod(np.flatnonzero(np.triu(near) if same else near), near.shape[1])
     for level in range(1, len(a.starts)):
         first_x, count_x = _children(x, a.starts[level - 1], a.starts[level])
         first_y, count_y = _children(y, b.starts[level - 1], b.starts[level])
@@ -144,7 +192,8 @@ def _links(distinct: DataFrame, size: int, least: float) -> DataFrame:
     wanted = min(MOST_CENTRES, -(-total // MOST))
     picked = distinct.orderBy(F.xxhash64("embedding"), "class").limit(wanted).select("embedding").collect()
     centres = unit(np.array([r[0] for r in picked]))
-    between = distances(centres, centres)
+    # Centres follow each other by the nearest of a few, so that a group of trees lies together.
+    centres = centres[np.argsort(distances(centres, centres[: math.isqrt(len(centres))]).argmin(axis=1), kind="stable")]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,9 +211,7 @@ def _links(distinct: DataFrame, size: int, least: float) -> DataFrame:
     radius, parts = np.full(len(centres), -np.inf), np.zeros(len(centres), np.int64)
     for cell, far, count in cells:
         radius[cell], parts[cell] = far, -(-count // MOST)
-    first = np.cumsum(parts) - parts  # a crowded cell is dealt into several parts
-    cell_of = np.repeat(np.arange(len(centres)), parts)
-    reach = math.sqrt(2 - 2 * least) + SLACK
+    layout = Cells(centres, radius, parts, math.sqrt(2 - 2 * least) + SLACK)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, 1):
@@ -178,7 +225,7 @@ def _links(distinct: DataFrame, size: int, least: float) -> DataFrame:
                     [part.column(0), *columns, *part.columns[1:]], names=["part", "place", *LEVELS, "class", "copies", "embedding"]
                 ).to_batches()
 
-    numbers = F.array(*(F.lit(int(n)) for n in first)), F.array(*(F.lit(int(n)) for n in np.maximum(parts, 1)))
+    numbers = F.array(*(F.lit(int(n)) for n in layout.first)), F.array(*(F.lit(int(n)) for n in np.maximum(parts, 1)))
     part = numbers[0][F.col("cell")] + F.pmod(F.xxhash64("class", F.lit(3)), numbers[1][F.col("cell")])
     tree = f"part int, place int, {', '.join(f'{n} int' for n in LEVELS)}, class long, copies long, embedding {kind}"
     trees = stored(
@@ -194,15 +241,9 @@ def _links(distinct: DataFrame, size: int, least: float) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
                 own = rows.column(0).to_numpy()
-                apart = distances(unit(_vectors(rows.column(batch.num_columns - 1), size)), centres)
-                # All of another cell lies beyond the plane halfway between its centre and this one's.
-                squares, cell = apart**2, cell_of[own]
-                beyond = squares - squares[np.arange(len(own)), cell][:, None]
-                near = ((apart <= radius + reach) & (beyond <= 2 * reach * between[cell] + ROUNDING))[:, cell_of]
-                near[np.arange(len(own)), own] = True
-                row, other = np.nonzero(near)
+                row, other = np.nonzero(layout.near_groups(unit(_vectors(rows.column(batch.num_columns - 1), size)), own))
                 for some in np.array_split(np.arange(len(row)), max(1, len(row) // 20_000)):
-                    mine, theirs = own[row[some]], other[some].astype(np.int32)
+                    mine, theirs = layout.group_of[own[row[some]]].astype(np.int32), other[some].astype(np.int32)
                     sent = rows.take(pa.array(row[some]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.minimum(mine, theirs)), pa.array(np.maximum(mine, theirs)), *sent.columns],
@@ -213,19 +254,32 @@ def _links(distinct: DataFrame, size: int, least: float) -> DataFrame:
         for rows in whole_groups(batches, 2):
             starts = [*group_starts(rows, 2).tolist(), rows.num_rows]
             for start, end in zip(starts, starts[1:]):
-                group = rows.slice(start, end - start)
-                part, member, copies = (group.column(n).to_numpy() for n in ("part", "class", "copies"))
-                levels = np.column_stack([group.column(n).to_numpy() for n in LEVELS])
-                vectors = _vectors(group.column("embedding"), size)
-                split = int(np.searchsorted(part, part[0], "right"))
-                own = group.column("i")[0].as_py() == group.column("j")[0].as_py()
-                if not own and split == len(part):
-                    continue  # nothing of the other part comes near
-                one = Side(vectors[:split], levels[:split])
-                x, y = linked_pairs(one, one if own else Side(vectors[split:], levels[split:]), least)
-                y = y if own else y + split
-                links = np.bincount(x, copies[y], len(part)) + np.bincount(y, copies[x], len(part))
-                root = smallest_reached(len(part), x, y)
+                yield from between_trees(rows.slice(start, end - start))
+
+    def between_trees(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        own_group = rows.column("i")[0].as_py() == rows.column("j")[0].as_py()
+        part = rows.column("part").to_numpy()
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        numbers, trees, tops = part[starts], [], []
+        if not own_group and layout.group_of[numbers[0]] == layout.group_of[numbers[-1]]:
+            return  # nothing of the other group comes near
+        for start, end in zip(starts, [*starts[1:], len(part)]):
+            tree = rows.slice(start, end - start)
+            side = Side(_vectors(tree.column("embedding"), size), np.column_stack([tree.column(n).to_numpy() for n in LEVELS]))
+            near = layout.near(side.points, layout.cell_of[part[start:end]], layout.cell_of[numbers])
+            tops.append(np.logical_or.reduceat(near, side.starts[0], axis=0))
+            trees.append((side, tree.column("class").to_numpy(), tree.column("copies").to_numpy()))
+        for n, (one, members, copies) in enumerate(trees):
+            for m, (other, other_members, other_copies) in enumerate(trees[n:], n):
+                if not own_group and layout.group_of[numbers[n]] == layout.group_of[numbers[m]]:
+                    continue  # they meet in their group's own task
+                x, y = linked_pairs(one, other, least, (tops[n][:, m], tops[m][:, n]))
+                if not len(x):
+                    continue
+                member, count = (members, copies) if n == m else (np.append(members, other_members), np.append(copies, other_copies))
+                y = y if n == m else y + len(members)
+                links = np.bincount(x, count[y], len(member)) + np.bincount(y, count[x], len(member))
+                root = smallest_reached(len(member), x, y)
                 some = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(member[some]), pa.array(links[some].astype(np.int64)), pa.array(member[root[some]])],

@@ -63,6 +63,32 @@ def test_links_across_many_cells_equal_brute_force(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in embedding_join.link_near_vectors(df).collect()} == dict(enumerate(links.tolist()))
 
 
+def test_vectors_travel_once_for_a_group_of_trees():
+    random = np.random.default_rng(2)
+    points = embedding_join.unit(random.normal(size=(400, 64)))
+    layout = embedding_join.Cells(points[:40], np.full(40, 1.5), np.full(40, 2), 0.32)
+    own = layout.first[embedding_join.distances(points, layout.centres).argmin(axis=1)]
+    sent = layout.near_groups(points, own)
+    assert len(layout.cell_of) == 80 and sent.shape == (400, 10)
+    # A group is left out only if no vector within reach could be in any of its cells.
+    close = embedding_join.distances(points, points) <= 0.32
+    assert all(sent[n, layout.group_of[own[m]]] for n, m in np.argwhere(close))
+
+
+def test_top_nodes_are_near_within_radii_and_reach():
+    random = np.random.default_rng(3)
+    sides = []
+    for _ in range(2):
+        vectors = np.repeat(random.normal(size=(60, 4)), 5, axis=0) + random.normal(0, 0.2, (300, 4))
+        order, levels = embedding_join.cover_tree(embedding_join.unit(vectors))
+        sides.append(embedding_join.Side(vectors[order], levels))
+    one, other = sides
+    apart = np.linalg.norm(one.points[one.starts[0]][:, None] - other.points[other.starts[0]], axis=2)
+    room = one.radii[0][:, None] + other.radii[0] + 0.3 - apart
+    found = embedding_join._near_nodes(one, other, 0.3)
+    assert found[room > 1e-5].all() and not found[room < -1e-5].any()
+
+
 def test_radii_cover_nearly_identical_vectors():
     random = np.random.default_rng(6)
     for _ in range(50):
