@@ -334,13 +334,18 @@ def link_near_vectors(
         linked.withColumn("zero", F.pmod("copies", F.lit(1)))
         .join(names, ["component", "zero"], "left")
         .select(
-            "embedding",
+            F.xxhash64("embedding").alias("hash"),
+            F.col("embedding").alias("vector"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
             F.coalesce("name", "first").alias("component"),
-            "zero",
+            F.col("zero").alias("of_sound"),
         )
     )
-    joined = rows.withColumn("zero", F.when(sound, F.pmod("id", F.lit(1)))).join(named, ["embedding", "zero"], "left")
+    # Rows are sorted by a hash. Vectors as keys would be normalised, number by number, at each comparison of the
+    # sort, so the two are compared by order and only where hashes are equal.
+    keyed = rows.select("*", F.xxhash64("embedding").alias("key"), F.when(sound, F.pmod("id", F.lit(1))).alias("zero"))
+    same = (F.col("embedding") <= F.col("vector")) & (F.col("embedding") >= F.col("vector"))
+    joined = keyed.join(named, (F.col("key") == F.col("hash")) & (F.col("zero") == F.col("of_sound")) & same, "left")
     component = F.coalesce("component", "id")
     return with_results(
         joined,

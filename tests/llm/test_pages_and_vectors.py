@@ -63,6 +63,16 @@ def test_links_across_many_cells_equal_brute_force(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in embedding_join.link_near_vectors(df).collect()} == dict(enumerate(links.tolist()))
 
 
+def test_rows_find_their_vector_by_a_hash(spark):
+    # Made-up rows: signed zeros are equal, and so are repeated rows; a row without an id or a usable vector stays alone.
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0, -0.0]), (None, [0.0, 1.0]), (4, [0.0, -0.0]), (5, None), (6, [None, 1.0])]
+    found = embedding_join.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    links = [(r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in found.collect()]
+    alone = [(None, 0, None, True), *((n, 0, n, True) for n in (3, 4, 5, 6))]
+    assert sorted(links, key=str) == sorted([(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), *alone], key=str)
+    assert "knownfloatingpointnormalized" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vectors_travel_once_for_a_group_of_trees():
     random = np.random.default_rng(2)
     points = embedding_join.unit(random.normal(size=(400, 64)))
