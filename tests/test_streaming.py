@@ -67,6 +67,16 @@ def test_rfm_stream_restart_and_late_lines(spark, landing):
     assert again == second
 
 
+def test_rfm_stream_writes_few_files_for_a_batch(spark, landing):
+    # Made-up lines of 500 customers in all buckets; one of them has as many invoices as the others together.
+    rows = [(f"{n}", "S1", "item", "1", "1/3/2022 7:28", "2.50", f"c{n if n < 500 else 0}", "UK") for n in range(1000)]
+    land(spark, landing, "retail_lines_001.parquet", rows)
+    found = S.rfm_stream(spark, f"{landing}/landing", out_dir=f"{landing}/out")
+    assert sorted(tuple(r) for r in found.collect()) == batch_rfm(spark, rows)
+    files = [f for _, _, names in os.walk(f"{landing}/out/invoice_changes") for f in names if f.endswith(".parquet")]
+    assert 64 <= len(files) <= 64 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_stream_ingest_exactly_once_and_daily_revenue(spark, landing):
     land(spark, landing, "retail_lines_001.parquet", FILE_A)
     out = f"{landing}/ingest"
